@@ -15,3 +15,21 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_with_tasks() -> None:
+    """Send creditlens code to Python workers inside the tasks themselves.
+
+    The pandas-backed steps (SMOTE neighbour search, LIME sampling and fits)
+    run package functions on the executors. Registering the package for
+    by-value pickling makes those functions travel with each task, so the
+    jobs also run where the package is not installed on the executors.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()

@@ -102,11 +102,11 @@ def threshold_table(scored: DataFrame, label: str = "label", score: str = "score
     }
     offsets, run_p, run_n = [], 0, 0
     for b in sorted(totals, reverse=True):
-        offsets.append((b, run_p, run_n))
+        offsets.append((float(b), run_p, run_n))
         run_p += totals[b][0]
         run_n += totals[b][1]
     spark = scored.sparkSession
-    offset_df = spark.createDataFrame(offsets or [(0, 0, 0)], "bucket double, p_off bigint, n_off bigint")
+    offset_df = spark.createDataFrame(offsets or [(0.0, 0, 0)], "bucket double, p_off bigint, n_off bigint")
     w = Window.partitionBy("bucket").orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, 0)
     return (
         bucketed.join(F.broadcast(offset_df), "bucket")
