@@ -169,6 +169,7 @@ def approximate_neighbours(
     row gets k neighbours.
     """
     from pyspark.ml.feature import BucketedRandomProjectionLSH, VectorAssembler
+    from pyspark.ml.functions import vector_to_array
 
     feats = list(feature_cols)
     m = points.count()
@@ -180,7 +181,7 @@ def approximate_neighbours(
     vec = VectorAssembler(inputCols=feats, outputCol="__v").transform(points)
     lsh = BucketedRandomProjectionLSH(inputCol="__v", outputCol="__h", bucketLength=bucket_length, numHashTables=1, seed=seed)
     hashed = lsh.fit(vec).transform(vec).select(
-        *[col(c) for c in points.columns], F.expr("__h[0][0]").cast("bigint").alias("__bucket")
+        *[col(c) for c in points.columns], vector_to_array(F.col("__h").getItem(0))[0].cast("bigint").alias("__bucket")
     )
     local = nearest_neighbours(hashed, id_col, feats, k, block_rows, rows=m, group_col="__bucket")
     found = local.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
