@@ -88,20 +88,23 @@ def _local_top(names: list[str], k: int):
             rx = r[names].to_numpy(dtype=float)
             qid = q["id"].to_numpy(dtype=np.int64)
             rid = r["id"].to_numpy(dtype=np.int64)
+            # References in id order, so a stable sort breaks distance ties by smaller id.
+            by_id = np.argsort(rid, kind="stable")
+            rx, rid = rx[by_id], rid[by_id]
             take = min(k, len(rid))
             for lo in range(0, len(qid), 128):
                 chunk = slice(lo, lo + 128)
                 d2 = ((qx[chunk, None, :] - rx[None, :, :]) ** 2).sum(axis=2)
                 d2[qid[chunk, None] == rid[None, :]] = np.inf
-                for i, row in enumerate(d2):
-                    order = np.lexsort((rid, row))[:take]
-                    order = order[np.isfinite(row[order])]
-                    out_q.append(np.full(len(order), qid[lo + i]))
-                    out_r.append(rid[order])
-                    out_d.append(np.sqrt(row[order]))
+                order = np.argsort(d2, axis=1, kind="stable")[:, :take]
+                best = np.take_along_axis(d2, order, axis=1)
+                keep = np.isfinite(best)
+                out_q.append(np.repeat(qid[chunk], take).reshape(-1, take)[keep])
+                out_r.append(rid[order][keep])
+                out_d.append(np.sqrt(best[keep]))
         if not out_q:
-            return pd.DataFrame({"id": pd.Series([], "int64"), "neighbour_id": pd.Series([], "int64"),
-                                 "distance": pd.Series([], "float64")})
+            return pd.DataFrame({"id": pd.Series([], dtype="int64"), "neighbour_id": pd.Series([], dtype="int64"),
+                                 "distance": pd.Series([], dtype="float64")})
         return pd.DataFrame({"id": np.concatenate(out_q), "neighbour_id": np.concatenate(out_r),
                              "distance": np.concatenate(out_d)})
 
