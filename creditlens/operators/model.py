@@ -34,6 +34,11 @@ from creditlens.operators.sampling import kfold_assign, smote
 FEATURES = "__features"
 
 
+def _q(name: str) -> str:
+    """A column name quoted for a SQL expression string."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def default_classifier(label_col: str = "TARGET") -> Estimator:
     return LogisticRegression(featuresCol=FEATURES, labelCol=label_col, maxIter=50)
 
@@ -111,9 +116,14 @@ def score_rows(model: PipelineModel, df: DataFrame, keep: Sequence[str] = ("SK_I
 
 def infinite_to_null(df: DataFrame, feature_cols: Sequence[str]) -> DataFrame:
     """Infinite and NaN feature values become NULL, so an imputer can fill them."""
-    fixes = {c: F.when(F.isnan(col(c)) | (F.abs(col(c)) == float("inf")), F.lit(None)).otherwise(col(c)).cast("double")
-             for c in feature_cols}
-    return df.withColumns(fixes)
+    wanted = set(feature_cols)
+
+    def fixed(c: str) -> str:
+        v = f"CAST({_q(c)} AS DOUBLE)"
+        return f"CASE WHEN isnan({v}) OR abs({v}) = double('inf') THEN NULL ELSE {v} END AS {_q(c)}"
+
+    # One SQL projection: a single call however wide the feature table is.
+    return df.selectExpr(*[fixed(c) if c in wanted else _q(c) for c in df.columns])
 
 
 def fit_cleaner(train: DataFrame, feature_cols: Sequence[str]) -> tuple[PipelineModel, list[str]]:
@@ -124,7 +134,7 @@ def fit_cleaner(train: DataFrame, feature_cols: Sequence[str]) -> tuple[Pipeline
     """
     from pyspark.ml.feature import Imputer
 
-    counts = train.agg(*[F.count(col(c)).alias(f"n{i}") for i, c in enumerate(feature_cols)]).first()
+    counts = train.selectExpr(*[f"count({_q(c)}) AS n{i}" for i, c in enumerate(feature_cols)]).first()
     kept = [c for i, c in enumerate(feature_cols) if counts[f"n{i}"] > 0]
     imputer = Imputer(inputCols=kept, outputCols=kept, strategy="median")
     return Pipeline(stages=[imputer]).fit(train), kept
@@ -189,6 +199,8 @@ def build_fold_sets(
             dropped = [c for c in feature_cols if c not in kept]
             part = part.fillna(0.0, subset=dropped) if dropped else part
             held = held.fillna(0.0, subset=dropped) if dropped else held
+            # SMOTE reads its input several times; cut the imputer's lineage once.
+            part = part.checkpoint() if oversample else part
         if oversample:
             part = smote(part, id_col, label_col, feature_cols, seed=seed).withColumnRenamed("row_id", id_col)
         sets.train[f] = part.checkpoint()

@@ -33,6 +33,11 @@ from creditlens.functions.random import bucket, uniform
 DEFAULT_BLOCK_ROWS = 2048
 
 
+def _q(name: str) -> str:
+    """A column name quoted for a SQL expression string."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def kfold_assign(df: DataFrame, id_col: str, k: int = 5, seed: int = 42) -> DataFrame:
     """Add ``fold`` in 0..k-1, a function of seed and id alone (not stratified)."""
     return df.withColumn("fold", bucket(seed, col(id_col), k))
@@ -133,20 +138,17 @@ def nearest_neighbours(
     m = rows if rows is not None else points.count()
     blocks = max(1, math.ceil(m / block_rows))
     group = col(group_col) if group_col else F.lit(0)
-    base = points.select(
-        col(id_col).cast("bigint").alias("id"),
-        *[col(c).cast("double").alias(n) for c, n in zip(feats, names)],
-        group.alias("grp"),
-        bucket(17, col(id_col), blocks).alias("home"),
+    # Wide projections are SQL strings: one call however many features there are.
+    base = points.withColumns({"__grp": group, "__home": bucket(17, col(id_col), blocks)}).selectExpr(
+        f"CAST({_q(id_col)} AS BIGINT) AS id",
+        *[f"CAST({_q(c)} AS DOUBLE) AS {n}" for c, n in zip(feats, names)],
+        "__grp AS grp",
+        "__home AS home",
     )
     every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")
     query_side = base if query_ids is None else base.join(query_ids.select(F.col(query_ids.columns[0]).alias("id")), "id", "left_semi")
-    queries = query_side.select("*", every).select(
-        "grp", F.col("home").alias("qb"), F.col("other").alias("rb"), F.lit(0).alias("role"), "id", *names
-    )
-    refs = base.select("*", every).select(
-        "grp", F.col("other").alias("qb"), F.col("home").alias("rb"), F.lit(1).alias("role"), "id", *names
-    )
+    queries = query_side.select("*", every).selectExpr("grp", "home AS qb", "other AS rb", "0 AS role", "id", *names)
+    refs = base.select("*", every).selectExpr("grp", "other AS qb", "home AS rb", "1 AS role", "id", *names)
     cands = queries.unionByName(refs).groupBy("grp", "qb", "rb").applyInPandas(
         _local_top(names, k), "id long, neighbour_id long, distance double"
     )
@@ -223,19 +225,24 @@ def smote(
     majority = int(max([c for y, c in by_class.items() if y != minority], default=0))
     if m < k + 1:
         raise ValueError(f"SMOTE needs at least {k + 1} minority rows, got {m}")
-    originals = df.select(
-        col(id_col).cast("bigint").alias("row_id"),
-        F.lit(False).alias("synthetic"),
-        F.lit(None).cast("bigint").alias("parent_id"),
-        F.lit(None).cast("bigint").alias("neighbour_id"),
-        col(label_col).cast("int").alias(label_col),
-        *[col(c).cast("double").alias(c) for c in feats],
+    originals = df.selectExpr(
+        f"CAST({_q(id_col)} AS BIGINT) AS row_id",
+        "false AS synthetic",
+        "CAST(NULL AS BIGINT) AS parent_id",
+        "CAST(NULL AS BIGINT) AS neighbour_id",
+        f"CAST({_q(label_col)} AS INT) AS {_q(label_col)}",
+        *[f"CAST({_q(c)} AS DOUBLE) AS {_q(c)}" for c in feats],
     )
     new_rows = majority - m
     if new_rows <= 0:
         return originals
     max_id = df.agg(F.max(col(id_col))).first()[0]
-    pts = df.where(col(label_col) == minority).select(col(id_col).cast("bigint").alias("pid"), *[col(c).cast("double").alias(c) for c in feats])
+    # The minority rows feed the index, the neighbour search and the interpolation:
+    # checkpoint them once to the shared folder instead of recomputing each time.
+    pts = df.where(col(label_col) == minority).selectExpr(
+        f"CAST({_q(id_col)} AS BIGINT) AS pid", *[f"CAST({_q(c)} AS DOUBLE) AS {_q(c)}" for c in feats]
+    )
+    pts = pts.checkpoint() if df.sparkSession.sparkContext.getCheckpointDir() else pts
     indexed = dense_index(pts, "pid")
     if approximate:
         found = approximate_neighbours(pts, "pid", feats, k, block_rows=block_rows, seed=seed)
@@ -250,16 +257,16 @@ def smote(
         (F.floor(uniform(seed, F.col("id"), draw=2) * k).cast("int") + 1).alias("nrank"),
         uniform(seed, F.col("id"), draw=3).alias("u"),
     )
-    parents = draws.join(indexed.select("index", "pid", *[col(c).alias(f"x_{c}") for c in feats]), "index")
+    parents = draws.join(indexed.selectExpr("index", "pid", *[f"{_q(c)} AS {_q('x_' + c)}" for c in feats]), "index")
     with_nb = parents.join(nn, ["pid", "nrank"]).join(
-        pts.select(F.col("pid").alias("nid"), *[col(c).alias(f"y_{c}") for c in feats]), "nid"
+        pts.selectExpr("pid AS nid", *[f"{_q(c)} AS {_q('y_' + c)}" for c in feats]), "nid"
     )
-    synthetic = with_nb.select(
-        (F.lit(max_id).cast("bigint") + 1 + F.col("r")).alias("row_id"),
-        F.lit(True).alias("synthetic"),
-        F.col("pid").alias("parent_id"),
-        F.col("nid").alias("neighbour_id"),
-        F.lit(minority).cast("int").alias(label_col),
-        *[(F.col(f"x_{c}") + F.col("u") * (F.col(f"y_{c}") - F.col(f"x_{c}"))).alias(c) for c in feats],
+    synthetic = with_nb.selectExpr(
+        f"CAST({int(max_id)} AS BIGINT) + 1 + r AS row_id",
+        "true AS synthetic",
+        "pid AS parent_id",
+        "nid AS neighbour_id",
+        f"CAST({int(minority)} AS INT) AS {_q(label_col)}",
+        *[f"{_q('x_' + c)} + u * ({_q('y_' + c)} - {_q('x_' + c)}) AS {_q(c)}" for c in feats],
     )
     return originals.unionByName(synthetic)
