@@ -22,9 +22,7 @@ def test_installment_features_match_sql(spark, data_root, folder):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_installment_row_features_match_sql(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
-    got = feature_jobs.installment_row_features(spark, data_dir)
-    cols = ["SK_ID_PREV", "SK_ID_CURR", "NUM_INSTALMENT_NUMBER", "PAYMENT_PERC", "PAYMENT_DIFF", "DPD", "DBD"]
-    got = got.select(*cols).toPandas()
+    got = feature_jobs.installment_row_features(spark, data_dir).toPandas()
     want = duckdb_frame(reference_sql.all_sql()["installment_row_features"], data_dir, ["installments_payments"])
     assert_same_rows(got, want, key=None)
 
