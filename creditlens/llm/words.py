@@ -16,6 +16,9 @@ import pyarrow as pa
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+#: ASCII characters other than letters and digits, for texts compared without punctuation.
+_UNLETTERED = np.arange(256) < 128
+_UNLETTERED[np.r_[48:58, 65:91, 97:123]] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _BYTE_VALUE = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
@@ -48,14 +51,20 @@ def stretch_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, bas
     return (sums[ends] - sums[starts]) * down[starts]
 
 
+def gram_hashes(word_hashes: np.ndarray, n: int) -> np.ndarray:
+    """Hash of every run of n of the given words."""
+    starts = np.arange(max(0, len(word_hashes) - n + 1))
+    return mix(stretch_hashes(word_hashes, starts, starts + n, _WORD_BASE))
+
+
 class Words:
     """Words of consecutive texts. Text i of the slice has words first[i] up to first[i + 1]."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, lower: bool):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, lower: bool, letters: bool = False):
         offsets = offsets - offsets[0]
         self.data, self.offsets = data, offsets
         solid = np.zeros(len(data) + 2, dtype=bool)
-        solid[1:-1] = ~_SPACE[data]
+        solid[1:-1] = ~(_UNLETTERED if letters else _SPACE)[data]
         begins = solid[1:-1] & ~solid[:-2]
         finishes = solid[1:-1] & ~solid[2:]
         inner = offsets[1:-1][(offsets[1:-1] > 0) & (offsets[1:-1] < len(data))]
@@ -83,8 +92,11 @@ class Words:
         return mix(stretch_hashes(self.hashes, self.first[texts], self.first[texts + 1], _WORD_BASE))
 
 
-def word_slices(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, Words]]:
-    """The words of a text column (null: empty), slice by slice, each with its first row."""
+def word_slices(column: pa.Array, lower: bool = False, letters: bool = False) -> Iterator[tuple[int, Words]]:
+    """The words of a text column (null: empty), slice by slice, each with its first row.
+
+    ``letters``: all ASCII characters but letters and digits separate words.
+    """
     column = column.cast(pa.large_string()).fill_null("")
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, dtype=np.int64)[column.offset : column.offset + len(column) + 1]
@@ -93,5 +105,5 @@ def word_slices(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, Wo
     while row < len(column):
         to = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, side="right")) - 1)
         to = min(to, len(column))
-        yield row, Words(data[offsets[row] : offsets[to]], offsets[row : to + 1], lower)
+        yield row, Words(data[offsets[row] : offsets[to]], offsets[row : to + 1], lower, letters)
         row = to
