@@ -24,8 +24,8 @@ from creditlens.sources.tables import read_table
 SEQUENCE_TOKENS = 1024
 SEPARATOR = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
-#: Distinct words whose ids a task remembers before it starts anew.
-REMEMBERED_WORDS = 400_000
+#: Distinct words whose ids a task remembers; as many from before are kept until these are full, too.
+REMEMBERED_WORDS = 600_000
 _ADJACENT_SPACE = re.compile(r"\s\s")
 
 
@@ -34,11 +34,14 @@ class _Ids(dict):
 
     def __init__(self, tokenizer, lead: str, kind: str):
         super().__init__()
-        self.tokenizer, self.lead, self.kind = tokenizer, lead, kind
+        self.tokenizer, self.lead, self.kind, self.before = tokenizer, lead, kind, {}
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(self.lead + word, add_special_tokens=False).ids, dtype=self.kind).tobytes()
+        ids = self.before.pop(word, None)
+        if ids is None:
+            ids = np.array(self.tokenizer.encode(self.lead + word, add_special_tokens=False).ids, dtype=self.kind).tobytes()
         if len(self) >= REMEMBERED_WORDS:
+            self.before = dict(self)
             self.clear()
         self[word] = ids
         return ids
