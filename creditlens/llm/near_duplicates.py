@@ -28,6 +28,10 @@ BANDS, BAND = 32, 4  # two sets of similarity 0.75 share none of 32 bands of 4 c
 #: of 512 on average, with a standard deviation of 7.5, so fewer than 414 occur in 3 of a million cases.
 LEAST_AGREEMENT = 414
 PIVOT_ROUNDS = 2
+#: A longer sketch for the members of crowded buckets: sets of similarity 0.75 agree in 3584 of 4096 lowest bits, with
+#: a standard deviation of 21.2. The bound is 4.5 of these below, and lets few pairs of a similarity under 0.7 through.
+LONG_COORDINATES, LEAST_LONG_AGREEMENT = 4096, 3489
+BLOCK = 1024  # members of a bucket compared with another such block at once
 
 
 def shingle_sets(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -48,9 +52,9 @@ def shingle_sets(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return owner[new], hashes[new]
 
 
-def sketches(owner: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
-    """One row of COORDINATES values for each of n sets; the row of an empty set stays at the largest value."""
-    t = COORDINATES
+def sketches(owner: np.ndarray, hashes: np.ndarray, n: int, t: int = COORDINATES) -> np.ndarray:
+    """One row of t values for each of n sets; the row of an empty set stays at the largest value."""
+    size = (2 * t).bit_length()  # of a round's number
     empty = np.uint64(2**64 - 1)
     out = np.full(n * t, empty, dtype=np.uint64)
     step = 0
@@ -59,7 +63,7 @@ def sketches(owner: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
         rounds = np.arange(step, min(2 * t, step + max(1, 32768 // len(owner))), dtype=np.uint64)[:, None]
         value = mix(hashes + (rounds + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
         at = np.where(rounds < t, value & np.uint64(t - 1), rounds - np.uint64(t)).astype(np.int64)
-        np.minimum.at(out, (owner * t + at).ravel(), ((rounds << np.uint64(52)) | (value >> np.uint64(12))).ravel())
+        np.minimum.at(out, (owner * t + at).ravel(), ((rounds << np.uint64(64 - size)) | (value >> np.uint64(size))).ravel())
         left = np.unique(owner)
         unfilled = np.zeros(n, dtype=bool)
         unfilled[left] = (out.reshape(n, t)[left] == empty).any(axis=1)
@@ -73,6 +77,10 @@ def _lists(rows: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * rows.shape[1], pa.int32()), pa.array(rows.ravel()))
 
 
+def _lowest_bits(sketch: np.ndarray) -> np.ndarray:
+    return np.packbits((sketch & np.uint64(1)).astype(np.uint8), axis=1)
+
+
 def _signatures(batches):
     """Set size, a 128-bit fingerprint of the set, band hashes and lowest sketch bits of each text."""
     for batch in batches:
@@ -86,7 +94,7 @@ def _signatures(batches):
                 sums = np.concatenate([[0], np.cumsum(mix(hashes ^ np.uint64(salt)), dtype=np.uint64)]).astype(np.uint64)
                 prints.append((sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64))
             sketch = sketches(owner, hashes, n)
-            bits = np.packbits((sketch & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
+            bits = _lowest_bits(sketch).view(np.int64)
             bands = sketch[:, : BANDS * BAND].reshape(n, BANDS, BAND)
             key = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), bands.shape[:2])
             for i in range(BAND):
@@ -117,6 +125,59 @@ def _sets(batches):
             )
 
 
+def _long_sketches(batches):
+    """The lowest bits of a long sketch of each shingle set."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 256):
+            some = batch.slice(at, 256)
+            sets = some.column(1)
+            owner = np.repeat(np.arange(len(sets)), np.diff(sets.offsets.to_numpy()))
+            bits = _lowest_bits(sketches(owner, sets.flatten().to_numpy().view(np.uint64), len(sets), LONG_COORDINATES))
+            yield pa.record_batch({"doc": some.column(0), "long_bits": pa.array([x.tobytes() for x in bits], pa.binary())})
+
+
+def _likely_pairs(key, members):
+    """Pairs of two blocks of bucket members in different groups whose sketches are close, each in its first shared bucket."""
+    low, high = key[1].as_py(), key[2].as_py()
+    members = members.combine_chunks()
+    doc, grp, bucket, block, size = (members[c].to_numpy() for c in ("doc", "grp", "bucket", "block", "n_shingles"))
+    bits = np.frombuffer(b"".join(members["long_bits"].to_pylist()), dtype=np.uint64).reshape(len(doc), -1)
+    bands = members["bands"].chunk(0).flatten().to_numpy().reshape(len(doc), -1)
+    order = np.argsort(bucket, kind="stable")
+    found = [np.zeros((2, 0), dtype=np.int64)]
+    for rows in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+        right = rows[block[rows] == high]
+        for i in rows[block[rows] == low]:
+            # Blocks of their own meet once; within one block, each pair is looked at from its smaller document.
+            near = right[(grp[right] != grp[i]) & ((doc[right] > doc[i]) | (low != high))]
+            near = near[100 * np.minimum(size[near], size[i]) >= 75 * np.maximum(size[near], size[i])]
+            near = near[np.bitwise_count(bits[near] ^ bits[i]).sum(axis=1) <= LONG_COORDINATES - LEAST_LONG_AGREEMENT]
+            first = bands[i][(bands[near] == bands[i]).argmax(axis=1)] == bucket[i]
+            found.append(np.stack([np.full(first.sum(), i), near[first]]))
+    a, b = np.concatenate(found, axis=1)
+    return pa.table({"a": doc[a], "b": doc[b]})
+
+
+def _crowded_pairs(mixed: DataFrame, heads: DataFrame, sets: DataFrame) -> DataFrame:
+    """All likely pairs ``a, b`` across the groups of the buckets in ``mixed`` (bucket, doc, grp).
+
+    Small buckets share tasks; the members of large ones meet in pairs of blocks.
+    No pair becomes a row unless its long sketches are close.
+    """
+    mixed = stored(mixed.select("bucket", "doc", "grp"), "mixed-buckets")
+    docs = mixed.select("doc").distinct()
+    wide = sets.join(docs, "doc").mapInArrow(_long_sketches, "doc long, long_bits binary")
+    blocks = mixed.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    slots = mixed.count() // BLOCK + 1
+    slot = F.when(F.col("blocks") > 1, F.col("bucket")).otherwise(F.pmod("bucket", F.lit(slots)))
+    placed = mixed.join(blocks, "bucket").withColumns({"slot": slot, "block": F.pmod(F.xxhash64("doc"), "blocks").cast("int")})
+    placed = placed.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    placed = placed.withColumns({"low": F.least("block", "with"), "high": F.greatest("block", "with")})
+    known = wide.join(heads.select("doc", "n_shingles", "bands"), "doc")
+    full = placed.select("slot", "low", "high", "bucket", "block", "doc", "grp").join(known, "doc")
+    return full.groupBy("slot", "low", "high").applyInArrow(_likely_pairs, "a long, b long")
+
+
 def _verified(pairs: DataFrame, heads: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``a, b`` whose full sets are similar enough."""
     bits_a, bits_b = (heads.select(F.col("doc").alias(c), F.struct("n_shingles", "bits").alias(f"of_{c}")) for c in "ab")
@@ -141,8 +202,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     Documents with equal sets count as one. The rest are compared in rounds: in
     each, a document that shares a bucket with a document of another group is
     verified against the bucket's pivot it shares most bands with. As most
-    members of a large group join it at once, few pairs are left; then each of
-    these, across groups, is verified.
+    members of a large group join it at once, few pairs are left; then all of
+    these are looked at in blocks, and each likely one is verified.
     """
     texts = documents.select("doc_id", "text")
     signed = stored(
@@ -180,8 +241,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
                 .agg(F.max_by("b", F.struct("count", "b")).alias("b"))
             )
         else:
-            other = mixed.select("bucket", F.col("doc").alias("b"), F.col("grp").alias("grp_b"))
-            pairs = mixed.join(other, "bucket").where("grp < grp_b").select(F.col("doc").alias("a"), "b").distinct()
+            pairs = _crowded_pairs(mixed, heads, sets)
         found = stored(_verified(pairs, heads, sets), "similar-pairs")
         if found.isEmpty():
             continue

@@ -25,8 +25,8 @@ _BYTE_VALUE = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.u
 _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xC2B2AE3D27D4EB4F
 
-#: Bytes of text handled at once; a longer text is handled on its own, whole.
-SLICE_BYTES = 1 << 20
+#: Bytes and texts handled at once; a longer text is handled on its own, whole.
+SLICE_BYTES, SLICE_TEXTS = 1 << 20, 2048
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -104,6 +104,6 @@ def word_slices(column: pa.Array, lower: bool = False, letters: bool = False) ->
     row = 0
     while row < len(column):
         to = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, side="right")) - 1)
-        to = min(to, len(column))
+        to = min(to, row + SLICE_TEXTS, len(column))
         yield row, Words(data[offsets[row] : offsets[to]], offsets[row : to + 1], lower, letters)
         row = to
