@@ -84,7 +84,7 @@ def _hashed(find):
 
     def mapper(batches):
         for batch in batches:
-            known = _values(batch.column(2)) if batch.num_columns > 2 else None
+            known = _values(batch.column(2)) if batch.num_columns > 2 else None  # of the anchors
             text, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
             for row, words in word_slices(batch.column(1)):
                 starts, found = find(words) if known is None else find(words, known)
@@ -141,7 +141,8 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
     texts = documents.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
     plain = documents.select(F.xxhash64("doc_id", "text").alias("key"), "text")
     anchors = _repeated(plain, _anchors)
-    windows = _repeated(texts.join(anchors, "key").select("key", "text", "hashes"), _windows_at)
+    # Both joins read the same columns of the texts, so these are shuffled once.
+    windows = _repeated(texts.join(anchors, "key").select("key", "text", "hashes", "doc_id"), _windows_at)
     marked = texts.join(windows, "key", "left").select("doc_id", "text", "hashes")
     return marked.mapInArrow(_stripped, documents.select("doc_id").schema.add("n_words", "long").add("n_removed", "long").add("text", "string"))
 
