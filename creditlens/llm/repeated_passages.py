@@ -22,6 +22,9 @@ from creditlens.llm.words import Words, word_slices
 from creditlens.sources.tables import read_table
 
 WINDOW = 35
+#: Texts are told apart by so many bits of a hash, to shuffle less. Two texts that share them also share the list of
+#: hashes found elsewhere, which is right for both.
+KEY_BITS = 40
 PERIOD = 21
 COVER = np.isin(np.arange(PERIOD), [0, 1, 4, 14, 16])  # every difference modulo 21 occurs among these
 ANCHOR = WINDOW - PERIOD + 1
@@ -52,7 +55,7 @@ def _values(lists: pa.Array) -> np.ndarray:
 
 
 def _grouped(key: np.ndarray, text: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-    """Rows ``h, spread, key, repeated`` for the hashes of one batch of texts, added up beforehand.
+    """Rows ``h, key, spread`` for the hashes of one batch of texts, added up beforehand.
 
     A hash that is repeated within the batch is settled: its texts are told by
     rows spread over all partitions, and a single row tells the other batches.
@@ -72,9 +75,8 @@ def _grouped(key: np.ndarray, text: np.ndarray, hashes: np.ndarray) -> pa.Record
     return pa.record_batch(
         {
             "h": pa.array(np.concatenate([hashes[first], hashes[told]]).view(np.int64)),
-            "spread": pa.array(np.concatenate([np.zeros(len(first), np.int32), (keys[told] & 0x3FFFFFFF).astype(np.int32) + 1])),
             "key": pa.array(np.concatenate([keys[first], keys[told]]), mask=np.concatenate([many, np.zeros(told.sum(), bool)])),
-            "repeated": pa.array(np.concatenate([many, np.ones(told.sum(), bool)])),
+            "spread": pa.array(np.concatenate([np.zeros(len(first), np.int32), (keys[told] & 0x3FFFFFFF).astype(np.int32) + 1])),
         }
     )
 
@@ -97,9 +99,9 @@ def _hashed(find):
 
 def _repeated(texts: DataFrame, find) -> DataFrame:
     """``key, hashes``: for each text, those of its hashes that occur more than once."""
-    rows = texts.mapInArrow(_hashed(find), "h long, spread int, key long, repeated boolean")
+    rows = texts.mapInArrow(_hashed(find), "h long, key long, spread int")
     together = Window.partitionBy("h", "spread")
-    rows = rows.withColumn("known", F.count("*").over(together) > 1).where("(known or repeated) and key is not null")
+    rows = rows.withColumn("known", F.count("*").over(together) > 1).where("(known or spread > 0) and key is not null")
     return rows.groupBy("key").agg(F.collect_set("h").alias("hashes"))
 
 
@@ -138,8 +140,8 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
     by one space. A null text is empty; repeated rows repeat each other's
     passages; null ids are kept. Other columns are ignored.
     """
-    texts = documents.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
-    plain = documents.select(F.xxhash64("doc_id", "text").alias("key"), "text")
+    key = F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << KEY_BITS) - 1)).alias("key")
+    texts, plain = documents.select(key, "doc_id", "text"), documents.select(key, "text")
     anchors = _repeated(plain, _anchors)
     # Both joins read the same columns of the texts, so these are shuffled once.
     windows = _repeated(texts.join(anchors, "key").select("key", "text", "hashes", "doc_id"), _windows_at)
