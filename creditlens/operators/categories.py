@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from creditlens.functions.columns import col, string_columns
-from creditlens.operators.encode import NAN_LEVEL, fit_vocabulary, share_columns
+from creditlens.operators.encode import NAN_LEVEL
 
 OTHER = "other"
 MAX_SHOWN = 30
@@ -122,20 +122,17 @@ def category_shares(df: DataFrame, key: str, columns: Sequence[str]) -> DataFram
     """Per key, the share of its rows in each level of each column (NULL as 'nan').
 
     Levels come from the whole table, so a key without a level gets share 0.
-    One wide aggregate, then a stack into (key, column_name, value, share).
+    Counts are kept in long form: levels are compared as exact text, and their
+    number is bounded by nothing but the result.
     """
-    vocab = fit_vocabulary(df, columns)
-    shares = share_columns(vocab, prefix="", suffix="")
-    entries = vocab.entries()
-    wide = df.where(col(key).isNotNull()).groupBy(col(key).alias(key)).agg(*shares)
-    pairs = F.array(*[
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.lit(v if v is not None else NAN_LEVEL).alias("value"),
-            col(name).alias("share"),
-        )
-        for c, v, name in entries
-    ])
-    return wide.select(col(key).alias(key), F.explode(pairs).alias("p")).select(
-        key, "p.column_name", "p.value", "p.share"
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.coalesce(col(c), F.lit(NAN_LEVEL)).alias("value")) for c in columns])
+    rows = df.where(col(key).isNotNull()).select(col(key).alias(key), F.explode(pairs).alias("p"))
+    counts = rows.groupBy(col(key), F.col("p.column_name"), F.col("p.value")).agg(F.count("*").alias("n"))
+    own = counts.groupBy(col(key), "column_name").agg(
+        F.map_from_entries(F.collect_list(F.struct("value", "n"))).alias("own"), F.sum("n").alias("total")
     )
+    levels = df.select(F.explode(pairs).alias("p")).select("p.*").distinct()
+    levels = levels.groupBy("column_name").agg(F.collect_list("value").alias("levels"))  # a row for each column
+    spread = own.join(F.broadcast(levels), "column_name").select(col(key), "column_name", "own", "total", F.explode("levels").alias("value"))
+    share = F.coalesce(F.try_element_at("own", F.col("value")), F.lit(0)) / F.col("total")
+    return spread.select(col(key), "column_name", "value", share.alias("share"))

@@ -93,7 +93,7 @@ def threshold_table(scored: DataFrame, label: str = "label", score: str = "score
     )
     probs = [i / buckets for i in range(1, buckets)]
     cuts = sorted(set(x for x in by_score.approxQuantile("score", probs, 0.001) if x is not None))
-    splits = [float("-inf"), *cuts, float("inf")]
+    splits = [float("-inf"), *(cuts or [0.0]), float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="score", outputCol="bucket", handleInvalid="keep").transform(by_score)
     # Bucket totals: at most ``buckets`` small rows on the Spark driver.
     totals = {
@@ -130,7 +130,7 @@ def roc_auc(scored: DataFrame, label: str = "label", score: str = "score") -> Da
         F.sum("pos").alias("P"),
         F.sum("neg").alias("N"),
     ).select(
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("pairs") / (F.col("P") * F.col("N"))).alias("auc")
+        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("pairs") / (F.col("P").cast("double") * F.col("N"))).alias("auc")
     )
 
 
@@ -207,8 +207,8 @@ def roc_auc_binned(scored: DataFrame, bins: int = 1000, label: str = "label", sc
         F.sum("pos").alias("P"),
         F.sum("neg").alias("N"),
     ).select(
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("pairs") / (F.col("P") * F.col("N"))).alias("auc_approx"),
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("shared") / (F.col("P") * F.col("N"))).alias("max_error"),
+        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("pairs") / (F.col("P").cast("double") * F.col("N"))).alias("auc_approx"),
+        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("shared") / (F.col("P").cast("double") * F.col("N"))).alias("max_error"),
     )
 
 

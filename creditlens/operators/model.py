@@ -189,6 +189,7 @@ def build_fold_sets(
         base = infinite_to_null(base, feature_cols)
     assigned = kfold_assign(base, id_col, folds, seed).checkpoint()
     sets = FoldSets(folds, rows=assigned.count())
+    largest_id = assigned.agg(F.max(F.col(id_col))).first()[0]
     for f in range(folds):
         part = assigned.where(F.col("fold") != f).drop("fold")
         held = assigned.where(F.col("fold") == f).drop("fold")
@@ -202,7 +203,7 @@ def build_fold_sets(
             # SMOTE reads its input several times; cut the imputer's lineage once.
             part = part.checkpoint() if oversample else part
         if oversample:
-            part = smote(part, id_col, label_col, feature_cols, seed=seed).withColumnRenamed("row_id", id_col)
+            part = smote(part, id_col, label_col, feature_cols, seed=seed, largest_id=largest_id).withColumnRenamed("row_id", id_col)
         sets.train[f] = part.checkpoint()
         sets.held_out[f] = held.checkpoint() if impute else held
     return sets

@@ -29,6 +29,7 @@ from pyspark.sql.window import Window
 
 from creditlens.functions.columns import col
 from creditlens.functions.random import bucket, uniform
+from creditlens.session import shared_dir
 
 DEFAULT_BLOCK_ROWS = 2048
 
@@ -211,12 +212,14 @@ def smote(
     minority: int = 1,
     block_rows: int = DEFAULT_BLOCK_ROWS,
     approximate: bool = False,
+    largest_id: int | None = None,
 ) -> DataFrame:
     """All input rows plus synthetic minority rows until both classes are equal in size.
 
     Output: row_id, synthetic, parent_id, neighbour_id, label, features (double).
-    New row ids start above the largest input id. Fewer than k + 1 minority
-    rows is an error.
+    New row ids start above the largest input id, or above ``largest_id`` where
+    other rows, such as a held-out fold, have ids of their own. Fewer than k + 1
+    minority rows is an error.
     """
     feats = list(feature_cols)
     counts = df.groupBy(col(label_col).alias("y")).count().collect()
@@ -236,13 +239,16 @@ def smote(
     new_rows = majority - m
     if new_rows <= 0:
         return originals
-    max_id = df.agg(F.max(col(id_col))).first()[0]
+    max_id = largest_id if largest_id is not None else df.agg(F.max(col(id_col))).first()[0]
     # The minority rows feed the index, the neighbour search and the interpolation:
     # checkpoint them once to the shared folder instead of recomputing each time.
     pts = df.where(col(label_col) == minority).selectExpr(
         f"CAST({_q(id_col)} AS BIGINT) AS pid", *[f"CAST({_q(c)} AS DOUBLE) AS {_q(c)}" for c in feats]
     )
-    pts = pts.checkpoint() if df.sparkSession.sparkContext.getCheckpointDir() else pts
+    context, folder = df.sparkSession.sparkContext, shared_dir(df.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    pts = pts.checkpoint()
     indexed = dense_index(pts, "pid")
     if approximate:
         found = approximate_neighbours(pts, "pid", feats, k, block_rows=block_rows, seed=seed)

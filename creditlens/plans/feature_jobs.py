@@ -160,16 +160,25 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-CSV_OPTIONS = {"header": "true", "nullValue": "", "emptyValue": ""}
+# Nulls are empty fields and empty texts quoted ones; spaces, quotes and line feeds in a value stay as they are.
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+CSV_WRITE = {**CSV_OPTIONS, "nullValue": "", "emptyValue": '""'}
+# The reader compares each value with nullValue after telling quoted from empty fields, so it must be no real value.
+CSV_READ = {**CSV_OPTIONS, "nullValue": "\x00", "emptyValue": "", "multiLine": "true"}
 
 
 def export_csv(df: DataFrame, root: str) -> str:
     """Write ``df`` as delimited text with a header row, as a new version of ``root``."""
-    return store.publish(df, root, fmt="csv", options=CSV_OPTIONS)
+    return store.publish(df, root, fmt="csv", options=CSV_WRITE)
 
 
 def read_export(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**CSV_READ).schema(schema).csv(path)
 
 
 def feature_table_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -202,14 +202,16 @@ def score_new_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     for stage in model.stages:
         if hasattr(stage, "getInputCols") and type(stage).__name__ == "ImputerModel":
             imputed.update(stage.getInputCols())
-    needed = [c for c in feats if c not in imputed]
     pending = ml.infinite_to_null(pending, feats)
+    if imputed:
+        # Features without an imputed value were empty in training, where the model saw 0 for them.
+        pending = pending.fillna(dict.fromkeys(set(feats) - imputed, 0.0)) if set(feats) - imputed else pending
+    needed = [] if imputed else feats
     usable = complete_rows(pending, needed) if needed else pending
     unusable = pending.join(usable.select(ID), ID, "left_anti").select(
         ID, F.lit("missing or infinite feature without an imputed value").alias("reason")
     )
-    fill = {c: 0.0 for c in feats if c not in imputed}
-    scored = ml.score_rows(model, usable.fillna(fill) if fill else usable, keep=[ID])
+    scored = ml.score_rows(model, usable, keep=[ID])
     version = store.new_version(job_dir(spark, "scores"))
     unusable.write.parquet(f"{version}/unscored")
     scored.select(ID, "score", "prediction").write.parquet(f"{version}/scores")

@@ -38,7 +38,7 @@ def shared_dir(spark: SparkSession) -> str:
     if found:
         return found
     master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    if not master.startswith("local") or master.startswith("local-cluster"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by "
             "all executors (HDFS, S3, ...) before running creditlens jobs"
