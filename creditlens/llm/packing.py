@@ -10,10 +10,12 @@ each, give the partitions' offsets.
 from __future__ import annotations
 
 import os
-import re
+from functools import lru_cache
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,35 +26,22 @@ from creditlens.sources.tables import read_table
 SEQUENCE_TOKENS = 1024
 SEPARATOR = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
-#: Distinct words whose ids a task remembers; as many from before are kept until these are full, too.
-REMEMBERED_WORDS = 600_000
-_ADJACENT_SPACE = re.compile(r"\s\s")
-
-
-class _Ids(dict):
-    """The token ids of each word, as bytes, encoded when first asked for."""
-
-    def __init__(self, tokenizer, lead: str, kind: str):
-        super().__init__()
-        self.tokenizer, self.lead, self.kind, self.before = tokenizer, lead, kind, {}
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.before.pop(word, None)
-        if ids is None:
-            ids = np.array(self.tokenizer.encode(self.lead + word, add_special_tokens=False).ids, dtype=self.kind).tobytes()
-        if len(self) >= REMEMBERED_WORDS:
-            self.before = dict(self)
-            self.clear()
-        self[word] = ids
-        return ids
+#: Bytes of text handled at once; a longer text is handled on its own, whole.
+SLICE_BYTES = 1 << 24
+#: Distinct words whose ids are kept for later slices, some 30 MB; beyond, the memory starts anew.
+REMEMBERED_WORDS = 1_000_000
+JOINED_WORDS = 100  # encoded as one text; longer ones take longer a word
+JOINED_TEXTS = 100
+_ADJACENT_SPACE = r"[\t-\r\x1C-\x20\x{85}\p{Z}]{2}"
 
 
 class TextEncoder:
     """Ids of whole texts by a byte-level tokenizer that never joins a space to the word before it.
 
-    Such a tokenizer splits a text before every single space or line feed, so
-    words are encoded one by one and remembered. Texts with two white-space
-    characters in a row, where that does not hold, are encoded whole.
+    Such a tokenizer splits a text before every single space and around every
+    line feed, so each distinct piece between these is encoded once and its ids
+    are put in wherever it occurs. Texts with two white-space characters in a
+    row, where that does not hold, are encoded whole.
     """
 
     def __init__(self, definition: str):
@@ -60,41 +49,110 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        self.whole = _Ids(self.tokenizer, "", self.kind)
-        self.spaced = _Ids(self.tokenizer, " ", self.kind)
-
-    def __call__(self, text: str) -> bytes:
-        if _ADJACENT_SPACE.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.kind).tobytes()
-        lines = []
-        for line in text.split("\n"):
-            first, *rest = line.split(" ")
-            lines.append((self.whole[first] if first else b"") + b"".join(map(self.spaced.__getitem__, rest)))
-        return self.whole["\n"].join(lines)
+        vocabulary = self.tokenizer.get_vocab()
+        self.spaced = np.zeros(max(vocabulary.values()) + 1, dtype=bool)  # tokens that begin with a space
+        self.spaced[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
+        self.kind = np.dtype("<u2" if len(self.spaced) <= 1 << 16 else "<u4")
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known = pa.array([], pa.string())
+        self.known_ids = pa.array([], pa.list_(pa.from_numpy_dtype(self.kind)))
+
+    def _encoded(self, texts: list[str]) -> list[np.ndarray]:
+        out = []
+        for some in batched(texts, JOINED_TEXTS):
+            out += [np.array(x.ids, dtype=self.kind) for x in self.tokenizer.encode_batch_fast(list(some), add_special_tokens=False)]
+        return out
+
+    def _piece_ids(self, pieces: list[str]) -> pa.ListArray:
+        """The ids of each piece. Those that begin with a space are joined and told apart by the tokens that do."""
+        joined = [i for i, p in enumerate(pieces) if p[0] == " " and not p[-1].isspace()]
+        single = [i for i, p in enumerate(pieces) if p[0] != " " or p[-1].isspace()]
+        order, ids, sizes = [], [], []
+        runs = list(batched(joined, JOINED_WORDS))
+        for run, found in zip(runs, self._encoded(["".join([pieces[i] for i in run]) for run in runs]), strict=True):
+            begins = np.flatnonzero(self.spaced[found])
+            if len(begins) != len(run):
+                single += run
+                continue
+            order += run
+            ids.append(found)
+            sizes.append(np.diff(begins, append=len(found)))
+        alone = self._encoded([pieces[i] for i in single])
+        sizes = np.concatenate([*sizes, np.array([len(x) for x in alone], dtype=np.int64)])
+        lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(np.concatenate([*ids, *alone])))
+        place = np.empty(len(pieces), dtype=np.int64)
+        place[[*order, *single]] = np.arange(len(pieces))
+        return lists.take(pa.array(place))
+
+    def _remembered(self, pieces: pa.StringArray) -> np.ndarray:
+        """The place of each of some distinct pieces in the memory, which takes in the new ones."""
+        if len(self.known) > REMEMBERED_WORDS:
+            self._forget()
+        place = pc.index_in(pieces, value_set=self.known)
+        missing = place.is_null()
+        new = pieces.filter(missing)
+        place, missing = place.fill_null(0).to_numpy().copy(), missing.to_numpy(zero_copy_only=False)
+        if len(new):
+            place[missing] = len(self.known) + np.arange(len(new))
+            self.known = pa.concat_arrays([self.known, new])
+            self.known_ids = pa.concat_arrays([self.known_ids, self._piece_ids(new.to_pylist())])
+        return place
+
+    def __call__(self, texts: pa.StringArray) -> list[np.ndarray]:
+        """The ids of each text of a column without nulls."""
+        whole = pc.match_substring_regex(texts, _ADJACENT_SPACE)
+        plain = pc.if_else(whole, "", texts)
+        _, offsets, data = plain.buffers()
+        offsets = np.frombuffer(offsets, dtype=np.int32)[plain.offset : plain.offset + len(plain) + 1]
+        text = np.frombuffer(data or b"", dtype=np.uint8)[: offsets[-1]]
+        cut = (text == ord(" ")) | (text == ord("\n"))
+        cut[1:] |= text[:-1] == ord("\n")
+        cut[offsets[:-1][offsets[:-1] < len(text)]] = True
+        starts = np.flatnonzero(cut)
+        ends = pa.py_buffer(np.append(starts, len(text)).astype(np.int32))
+        pieces = pa.StringArray.from_buffers(len(starts), ends, data or pa.py_buffer(b"")).dictionary_encode()
+        place = self._remembered(pieces.dictionary)[pieces.indices.to_numpy()]
+        lists = self.known_ids.take(pa.array(place))
+        bounds = lists.offsets.to_numpy()[np.searchsorted(starts, offsets)]
+        ids = lists.values.to_numpy()
+        out = [ids[a:b] for a, b in pairwise(bounds)]
+        for i in np.flatnonzero(whole.to_numpy(zero_copy_only=False)):
+            out[i] = self._encoded([texts[i].as_py()])[0]
+        return out
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> TextEncoder:
+    """One encoder for all tasks of a Python worker."""
+    return TextEncoder(definition)
 
 
 def _tokenized(definition):
     def mapper(batches):
-        encode = TextEncoder(definition.value)
+        encode = _encoder(definition.value)
         end = np.array([SEPARATOR], dtype=encode.kind).tobytes()
-        width, part, before = len(end), TaskContext.get().partitionId(), 0
+        part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                some = batch.slice(at, 256)
-                ids = [(encode(text.as_py() or "") + end) for text in some.column(1)]
-                counts = np.array([len(x) // width for x in ids], dtype=np.int64)
+            texts = batch.column(1).fill_null("")
+            reached = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64))
+            row = 0
+            while row < len(texts):
+                to = max(row + 1, int(np.searchsorted(reached, reached[row] + SLICE_BYTES, side="right")) - 1)
+                ids = encode(texts.slice(row, to - row))
+                counts = np.array([len(x) + 1 for x in ids], dtype=np.int64)
                 ends = before + np.cumsum(counts)
                 yield pa.record_batch(
                     {
                         "part": pa.array(np.full(len(ids), part, np.int32)),
                         "before": pa.array(ends - counts),
-                        "doc_id": some.column(0),
+                        "doc_id": batch.column(0).slice(row, to - row),
                         "doc_tokens": pa.array(counts),
-                        "ids": pa.array(ids, pa.binary()),
+                        "ids": pa.array([x.tobytes() + end for x in ids], pa.binary()),
                     }
                 )
-                before = int(ends[-1])
+                before, row = int(ends[-1]), to
 
     return mapper
 
