@@ -3,19 +3,17 @@
 A scored set is any table with a 0/1 label, a 0/1 prediction and a ranking
 score. Counts come from one aggregate. Curves and areas come from the
 threshold table: one row per distinct score with the cumulative true and false
-positives at or above it. A global ``Window.orderBy`` would put that table in one
-task, so it is built from score-range buckets instead: approximate quantiles
-give the bucket edges, each bucket runs its own running sum, and the bucket
-totals (one small row per bucket) give the offsets.
+positives at or above it, from running totals over score ranges.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from creditlens.operators.running import running_totals
+
 FN_WEIGHT = 0.9
 FP_WEIGHT = 0.1
 
@@ -75,13 +73,10 @@ def threshold_metrics(scored: DataFrame, label: str = "label", prediction: str =
 # ---------------------------------------------------------- threshold table
 
 
-def threshold_table(scored: DataFrame, label: str = "label", score: str = "score", buckets: int = 64) -> DataFrame:
+def threshold_table(scored: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """One row per distinct score: pos, neg, and tp, fp = positives, negatives scoring >= it.
 
-    Built without a single-task window: scores are cut into ``buckets`` ranges
-    at approximate quantiles (ties never straddle a range), each range computes
-    its running sums in parallel, and each gets the totals of the higher ranges
-    as an offset. Also carries ``tp_above`` (positives strictly above).
+    Also carries ``tp_above`` (positives strictly above).
     """
     by_score = (
         scored.where(F.col(score).isNotNull())
@@ -91,75 +86,48 @@ def threshold_table(scored: DataFrame, label: str = "label", score: str = "score
             F.count_if(F.col(label) == 0).alias("neg"),
         )
     )
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = sorted(set(x for x in by_score.approxQuantile("score", probs, 0.001) if x is not None))
-    splits = [float("-inf"), *(cuts or [0.0]), float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol="score", outputCol="bucket", handleInvalid="keep").transform(by_score)
-    # Bucket totals: at most ``buckets`` small rows on the Spark driver.
-    totals = {
-        int(r["bucket"]): (int(r["p"]), int(r["n"]))
-        for r in bucketed.groupBy("bucket").agg(F.sum("pos").alias("p"), F.sum("neg").alias("n")).collect()
-    }
-    offsets, run_p, run_n = [], 0, 0
-    for b in sorted(totals, reverse=True):
-        offsets.append((float(b), run_p, run_n))
-        run_p += totals[b][0]
-        run_n += totals[b][1]
-    spark = scored.sparkSession
-    offset_df = spark.createDataFrame(offsets or [(0.0, 0, 0)], "bucket double, p_off bigint, n_off bigint")
-    w = Window.partitionBy("bucket").orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        bucketed.join(F.broadcast(offset_df), "bucket")
-        .select(
-            "score", "pos", "neg",
-            (F.col("p_off") + F.sum("pos").over(w)).alias("tp"),
-            (F.col("n_off") + F.sum("neg").over(w)).alias("fp"),
-        )
-        .withColumn("tp_above", F.col("tp") - F.col("pos"))
-    )
+    falling = running_totals(by_score.withColumn("falling", -F.col("score")), "falling", ["pos", "neg"])
+    tp, fp = F.col("pos_so_far"), F.col("neg_so_far")
+    return falling.select("score", "pos", "neg", tp.alias("tp"), fp.alias("fp"), (tp - F.col("pos")).alias("tp_above"))
 
 
-def roc_auc(scored: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
-    """Exact ROC area: P(random positive outscores random negative), ties count half.
+def ranking_areas(table: DataFrame) -> DataFrame:
+    """``auc, average_precision`` of a threshold table, in one pass.
 
-    NULL when only one class is present.
+    The ROC area is P(random positive outscores random negative), ties counting
+    half; NULL when only one class is present. Average precision is the sum over
+    distinct scores of (recall gain) x precision; NULL without positives.
     """
-    t = threshold_table(scored, label, score)
-    return t.agg(
+    return table.agg(
         F.sum(F.col("neg") * (F.col("tp_above") + 0.5 * F.col("pos"))).alias("pairs"),
-        F.sum("pos").alias("P"),
+        F.sum(F.col("pos") * F.col("tp") / (F.col("tp") + F.col("fp"))).alias("gains"),
+        F.sum("pos").cast("double").alias("P"),
         F.sum("neg").alias("N"),
     ).select(
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("pairs") / (F.col("P").cast("double") * F.col("N"))).alias("auc")
+        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("pairs") / (F.col("P") * F.col("N"))).alias("auc"),
+        F.when(F.col("P") > 0, F.col("gains") / F.col("P")).alias("average_precision"),
     )
 
 
-def average_precision(scored: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
-    """Sum over distinct scores of (recall gain) x precision; NULL without positives."""
-    t = threshold_table(scored, label, score)
-    return t.agg(
-        F.sum(F.col("pos") * F.col("tp") / (F.col("tp") + F.col("fp"))).alias("s"),
-        F.sum("pos").alias("P"),
-    ).select(F.when(F.col("P") > 0, F.col("s") / F.col("P")).alias("average_precision"))
+def roc_auc(scored: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
+    """Exact ROC area."""
+    return ranking_areas(threshold_table(scored, label, score)).select("auc")
 
 
-def _totals(table: DataFrame) -> tuple[int, int]:
-    """Positives and negatives of a threshold table: one row to the Spark driver."""
-    r = table.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).first()
-    return int(r["P"] or 0), int(r["N"] or 0)
+def average_precision(scored: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
+    """Step-wise area under the precision-recall curve."""
+    return ranking_areas(threshold_table(scored, label, score)).select("average_precision")
 
 
 def pr_curve(scored: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """Precision and recall at each distinct score down to full recall, plus (recall 0, precision 1)."""
     t = threshold_table(scored, label, score)
-    P, _ = _totals(t)
-    # The highest score at which recall is complete ends the curve.
-    stop = t.where((F.lit(P) > 0) & (F.col("tp") == F.lit(P))).agg(F.max("score")).first()[0]
-    body = t.where(F.col("score") >= F.lit(stop)) if stop is not None else t.where(F.lit(False))
-    body = body.select(
+    # Recall is complete from the lowest score of a positive.
+    positives, stop = t.agg(F.sum("pos"), F.min(F.when(F.col("pos") > 0, F.col("score")))).first()
+    body = t.where(F.col("score") >= F.lit(stop).cast("double")).select(
         F.col("score").alias("threshold"),
         _div0(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"),
-        _div0(F.col("tp"), F.lit(P)).alias("recall"),
+        _div0(F.col("tp"), F.lit(positives or 0)).alias("recall"),
     )
     spark = scored.sparkSession
     end = spark.createDataFrame([(None, 1.0, 0.0)], "threshold double, precision double, recall double")
@@ -169,11 +137,11 @@ def pr_curve(scored: DataFrame, label: str = "label", score: str = "score") -> D
 def roc_curve(scored: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """False and true positive rates at each distinct score, plus the origin."""
     t = threshold_table(scored, label, score)
-    P, N = _totals(t)
+    positives, negatives = t.agg(F.sum("pos"), F.sum("neg")).first()
     body = t.select(
         F.col("score").alias("threshold"),
-        _div0(F.col("fp"), F.lit(N)).alias("fpr"),
-        _div0(F.col("tp"), F.lit(P)).alias("tpr"),
+        _div0(F.col("fp"), F.lit(negatives or 0)).alias("fpr"),
+        _div0(F.col("tp"), F.lit(positives or 0)).alias("tpr"),
     )
     spark = scored.sparkSession
     origin = spark.createDataFrame([(None, 0.0, 0.0)], "threshold double, fpr double, tpr double")
@@ -221,8 +189,7 @@ def evaluation_report(
 ) -> DataFrame:
     """Counts, cost and every metric in one row."""
     n = F.lit(training_rows).cast("double") if training_rows is not None else None
-    auc = roc_auc(scored, label, score).first()["auc"]
-    ap = average_precision(scored, label, score).first()["average_precision"]
+    auc, ap = ranking_areas(threshold_table(scored, label, score)).first()
     return confusion_matrix(scored, label, prediction).select(
         "tn", "fp", "fn", "tp", *cost_columns(n), *rate_columns(),
         F.lit(auc).cast("double").alias("auc"),

@@ -7,12 +7,12 @@ Neighbour search is exact and blocked: minority rows are hashed into blocks of
 at most ``block_rows``; every (query block, reference block) pair is one
 ``applyInPandas`` group that computes its distances in NumPy and emits only
 each query row's k best candidates. A per-row window then keeps the k best of
-those candidates. Memory per task is bounded by the block size; the distance
+those candidates. The approximate variant does the same within hash buckets,
+each cut into as many blocks as its own rows fill. Memory per task is bounded by the block size; the distance
 work is m^2 as exact search requires, spread over blocks^2 tasks.
 
 Draws (parent, neighbour, u) are hashes of the seed and the synthetic row
-number, and parents are found by a dense index over the minority ids, built
-from range buckets rather than one global window.
+number, and parents are found by a dense index over the minority ids.
 """
 
 from __future__ import annotations
@@ -22,13 +22,13 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from creditlens.functions.columns import col
 from creditlens.functions.random import bucket, uniform
+from creditlens.operators.running import running_totals
 from creditlens.session import shared_dir
 
 DEFAULT_BLOCK_ROWS = 2048
@@ -53,30 +53,10 @@ def holdout_split(df: DataFrame, id_col: str, test_share: float = 0.2, seed: int
 # ------------------------------------------------------------ dense indexing
 
 
-def dense_index(df: DataFrame, order_col: str, buckets: int = 64) -> DataFrame:
-    """Add ``index`` = 0-based position by ``order_col`` (unique values), without a global window.
-
-    Range buckets from approximate quantiles; per-bucket counts (one small row
-    per bucket) give offsets; each bucket numbers its own rows in parallel.
-    """
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = sorted(set(x for x in df.approxQuantile(order_col, probs, 0.001) if x is not None))
-    splits = [float("-inf"), *[float(c) for c in cuts], float("inf")]
-    tmp = df.withColumn("__order", col(order_col).cast("double"))
-    bucketed = Bucketizer(splits=splits, inputCol="__order", outputCol="__bucket").transform(tmp)
-    counts = {int(r[0]): int(r[1]) for r in bucketed.groupBy("__bucket").count().collect()}
-    offsets, running = [], 0
-    for b in sorted(counts):
-        offsets.append((float(b), running))
-        running += counts[b]
-    spark = df.sparkSession
-    off = spark.createDataFrame(offsets or [(0.0, 0)], "__bucket double, __offset bigint")
-    w = Window.partitionBy("__bucket").orderBy(col(order_col))
-    return (
-        bucketed.join(F.broadcast(off), "__bucket")
-        .withColumn("index", F.col("__offset") + F.row_number().over(w) - 1)
-        .drop("__bucket", "__offset", "__order")
-    )
+def dense_index(df: DataFrame, order_col: str) -> DataFrame:
+    """Add ``index`` = 0-based position by ``order_col`` (unique values), without a global window."""
+    counted = running_totals(df.withColumn("row", F.lit(1)), order_col, ["row"])
+    return counted.withColumn("index", F.col("row_so_far") - 1).drop("row", "row_so_far")
 
 
 # ------------------------------------------------------------ neighbours
@@ -100,7 +80,9 @@ def _local_top(names: list[str], k: int):
             take = min(k, len(rid))
             for lo in range(0, len(qid), 128):
                 chunk = slice(lo, lo + 128)
-                d2 = ((qx[chunk, None, :] - rx[None, :, :]) ** 2).sum(axis=2)
+                d2 = np.zeros((len(qid[chunk]), len(rid)))
+                for j in range(qx.shape[1]):  # feature by feature, to hold one matrix however many there are
+                    d2 += (qx[chunk, None, j] - rx[None, :, j]) ** 2
                 d2[qid[chunk, None] == rid[None, :]] = np.inf
                 order = np.argsort(d2, axis=1, kind="stable")[:, :take]
                 best = np.take_along_axis(d2, order, axis=1)
@@ -123,7 +105,6 @@ def nearest_neighbours(
     feature_cols: Sequence[str],
     k: int = 5,
     block_rows: int = DEFAULT_BLOCK_ROWS,
-    rows: int | None = None,
     group_col: str | None = None,
     query_ids: DataFrame | None = None,
 ) -> DataFrame:
@@ -136,21 +117,23 @@ def nearest_neighbours(
     """
     feats = list(feature_cols)
     names = [f"f{i}" for i in range(len(feats))]
-    m = rows if rows is not None else points.count()
-    blocks = max(1, math.ceil(m / block_rows))
-    group = col(group_col) if group_col else F.lit(0)
     # Wide projections are SQL strings: one call however many features there are.
-    base = points.withColumns({"__grp": group, "__home": bucket(17, col(id_col), blocks)}).selectExpr(
-        f"CAST({_q(id_col)} AS BIGINT) AS id",
-        *[f"CAST({_q(c)} AS DOUBLE) AS {n}" for c, n in zip(feats, names)],
-        "__grp AS grp",
-        "__home AS home",
+    base = points.withColumn("__grp", col(group_col) if group_col else F.lit(0)).selectExpr(
+        f"CAST({_q(id_col)} AS BIGINT) AS id", *[f"CAST({_q(c)} AS DOUBLE) AS {n}" for c, n in zip(feats, names)], "__grp AS grp"
     )
-    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")
-    query_side = base if query_ids is None else base.join(query_ids.select(F.col(query_ids.columns[0]).alias("id")), "id", "left_semi")
-    queries = query_side.select("*", every).selectExpr("grp", "home AS qb", "other AS rb", "0 AS role", "id", *names)
-    refs = base.select("*", every).selectExpr("grp", "other AS qb", "home AS rb", "1 AS role", "id", *names)
-    cands = queries.unionByName(refs).groupBy("grp", "qb", "rb").applyInPandas(
+    asking = base if query_ids is None else base.join(query_ids.select(F.col(query_ids.columns[0]).alias("id")), "id", "left_semi")
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("grp").agg(F.ceil(F.count("*") / block_rows).cast("int").alias(name))
+
+    # Each group has as many blocks as its own rows fill; groups that ask for nothing drop out.
+    sizes = blocks(asking, "q_blocks").join(blocks(base, "r_blocks"), "grp")
+
+    def placed(rows: DataFrame, own: str, other: str, role: int) -> DataFrame:
+        home = f"CAST(pmod(xxhash64(id), {own}_blocks) AS INT) AS {own}b"
+        return rows.join(sizes, "grp").selectExpr("grp", home, f"explode(sequence(0, {other}_blocks - 1)) AS {other}b", f"{role} AS role", "id", *names)
+
+    cands = placed(asking, "q", "r", 0).unionByName(placed(base, "r", "q", 1)).groupBy("grp", "qb", "rb").applyInPandas(
         _local_top(names, k), "id long, neighbour_id long, distance double"
     )
     # At most k candidates per block: a bounded window per row.
@@ -189,12 +172,12 @@ def approximate_neighbours(
     hashed = lsh.fit(vec).transform(vec).select(
         *[col(c) for c in points.columns], vector_to_array(F.col("__h").getItem(0))[0].cast("bigint").alias("__bucket")
     )
-    local = nearest_neighbours(hashed, id_col, feats, k, block_rows, rows=m, group_col="__bucket")
+    local = nearest_neighbours(hashed, id_col, feats, k, block_rows, group_col="__bucket")
     found = local.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
     short = points.select(col(id_col).cast("bigint").alias("id")).join(found, "id", "left").where(
         F.coalesce(F.col("n"), F.lit(0)) < k
     ).select("id")
-    exact = nearest_neighbours(points, id_col, feats, k, block_rows, rows=m, query_ids=short)
+    exact = nearest_neighbours(points, id_col, feats, k, block_rows, query_ids=short)
     complete = local.join(short, "id", "left_anti")
     return complete.unionByName(exact)
 
@@ -253,7 +236,7 @@ def smote(
     if approximate:
         found = approximate_neighbours(pts, "pid", feats, k, block_rows=block_rows, seed=seed)
     else:
-        found = nearest_neighbours(pts, "pid", feats, k, block_rows, rows=m)
+        found = nearest_neighbours(pts, "pid", feats, k, block_rows)
     nn = found.select(
         F.col("id").alias("pid"), F.col("neighbour_id").alias("nid"), F.col("rank").alias("nrank")
     )
