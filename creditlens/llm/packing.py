@@ -27,7 +27,7 @@ SEQUENCE_TOKENS = 1024
 SEPARATOR = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Bytes of text handled at once; a longer text is handled on its own, whole.
-SLICE_BYTES = 1 << 24
+SLICE_BYTES = 1 << 22
 #: Distinct words whose ids are kept for later slices, some 30 MB; beyond, the memory starts anew.
 REMEMBERED_WORDS = 1_000_000
 JOINED_WORDS = 100  # encoded as one text; longer ones take longer a word
@@ -153,6 +153,7 @@ def _tokenized(definition):
                     }
                 )
                 before, row = int(ends[-1]), to
+        pa.default_memory_pool().release_unused()  # Python workers live on and run other steps
 
     return mapper
 

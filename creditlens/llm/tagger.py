@@ -34,8 +34,8 @@ def _sigmoid(x):
     return 0.5 * (1 + np.tanh(0.5 * x))
 
 
-def _lstm(w, b, inputs):
-    """Hidden states (time, batch, hidden) and what the way back needs."""
+def _lstm(w, b, inputs, learning):
+    """Hidden states (time, batch, hidden) and, when ``learning``, what the way back needs."""
     steps, batch, _ = inputs.shape
     hidden = len(b) // 4
     h = c = np.zeros((batch, hidden), dtype=w.dtype)
@@ -45,7 +45,8 @@ def _lstm(w, b, inputs):
         z = x @ w + b
         gates, new = _sigmoid(z[:, : 3 * hidden]), np.tanh(z[:, 3 * hidden :])
         i, f, o = np.split(gates, 3, axis=1)
-        kept.append((x, i, f, o, new, c))
+        if learning:
+            kept.append((x, i, f, o, new, c))
         c = f * c + i * new
         h = o * np.tanh(c)
         out[t] = h
@@ -70,10 +71,10 @@ def _lstm_back(w, kept, grad, width):
     return dw, db, dx
 
 
-def _scores(p, codes):
+def _scores(p, codes, learning=False):
     inputs = p["embed"][codes.T]
-    left, kept_left = _lstm(p["left_w"], p["left_b"], inputs)
-    right, kept_right = _lstm(p["right_w"], p["right_b"], inputs[::-1])
+    left, kept_left = _lstm(p["left_w"], p["left_b"], inputs, learning)
+    right, kept_right = _lstm(p["right_w"], p["right_b"], inputs[::-1], learning)
     both = np.concatenate([left, right[::-1]], axis=2)
     return both @ p["out"] + p["out_b"], (both, kept_left, kept_right)
 
@@ -85,7 +86,7 @@ def _log_sum(x, axis):
 
 def loss_gradients(p, codes, tags):
     """Mean negative log-likelihood of ``tags`` a window, and its gradients."""
-    scores, (both, kept_left, kept_right) = _scores(p, codes)
+    scores, (both, kept_left, kept_right) = _scores(p, codes, learning=True)
     steps, batch, n = scores.shape
     tags, rows, move = tags.T, np.arange(batch), p["move"]
     ahead, behind = np.empty_like(scores), np.zeros_like(scores)
