@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import json
 import time
+from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -227,22 +228,25 @@ def lime_training_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.training_stats(rows, feats)
 
 
-def _explain_setup(spark: SparkSession, data_dir: str):
-    """Model and bin statistics from all training clients; the held-out split is explained."""
+def _explain_setup(spark: SparkSession, data_dir: str, clients: Sequence[int] | None):
+    """Model and bin statistics from all training clients, and the rows to explain: ``clients``, or the held-out split."""
     rows, feats = _input(spark, data_dir)
     model = ml.fit_classifier(rows, feats, LABEL, params={"regParam": 0.01})
     stats = explain.training_stats(rows, feats)
-    held_out = sampling.holdout_split(rows, ID, 0.2, HOLDOUT_SEED).where(F.col("split") == "test")
-    return held_out, feats, stats, model
+    if clients is None:
+        chosen = sampling.holdout_split(rows, ID, 0.2, HOLDOUT_SEED).where(F.col("split") == "test")
+    else:
+        chosen = rows.where(col(ID).isin(list(clients)))
+    return chosen, feats, stats, model
 
 
-def lime_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
-    """5,000 scored, weighted perturbations around every held-out client."""
-    held_out, feats, stats, model = _explain_setup(spark, data_dir)
-    return explain.neighbourhood(held_out, feats, stats, model, ID, seed=SEED)
+def lime_neighbourhood(spark: SparkSession, data_dir: str, clients: Sequence[int] | None = None) -> DataFrame:
+    """5,000 scored, weighted perturbations around each of ``clients``, by default every held-out client."""
+    chosen, feats, stats, model = _explain_setup(spark, data_dir, clients)
+    return explain.neighbourhood(chosen, feats, stats, model, ID, seed=SEED)
 
 
-def lime_explain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten locally most important feature conditions for every held-out client."""
-    held_out, feats, stats, model = _explain_setup(spark, data_dir)
-    return explain.explain(held_out, feats, stats, model, ID, LABEL, seed=SEED)
+def lime_explain(spark: SparkSession, data_dir: str, clients: Sequence[int] | None = None) -> DataFrame:
+    """The ten locally most important feature conditions for each of ``clients``, by default every held-out client."""
+    chosen, feats, stats, model = _explain_setup(spark, data_dir, clients)
+    return explain.explain(chosen, feats, stats, model, ID, LABEL, seed=SEED)

@@ -24,8 +24,8 @@ from creditlens.sources.tables import REQUIRED_KEYS, declared_schema
 REASON = "quarantine_reason"
 
 
-def read_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a source file as delivered: CSV as text with a header, other formats as stored."""
+def read_raw(spark: SparkSession, path: str | list[str], fmt: str = "parquet") -> DataFrame:
+    """Read source files as delivered: CSV as text with a header, other formats as stored."""
     if fmt == "csv":
         return spark.read.option("header", True).option("inferSchema", False).csv(path)
     return spark.read.format(fmt).load(path)
@@ -78,7 +78,8 @@ def load_delivery(spark: SparkSession, sources: Mapping[str, str], out_root: str
     counts = []
     for name, path in sources.items():
         schema = declared_schema(name)
-        checked = validate(read_raw(spark, path, fmt), schema, REQUIRED_KEYS.get(name, ()))
+        raw = read_raw(spark, path, fmt)
+        checked = validate(raw, schema, REQUIRED_KEYS.get(name, ()))
         good, bad = split_valid(checked, schema)
         good.write.parquet(f"{version}/tables/{name}")
         bad.write.parquet(f"{version}/quarantine/{name}")
@@ -86,7 +87,7 @@ def load_delivery(spark: SparkSession, sources: Mapping[str, str], out_root: str
         quarantined = spark.read.parquet(f"{version}/quarantine/{name}")
         n_written = written.count()
         n_bad = quarantined.count()
-        counts.append((name, n_written + n_bad, n_written, n_bad, int(repeated_rows(written).first()[0])))
+        counts.append((name, raw.count(), n_written, n_bad, int(repeated_rows(written).first()[0])))
     manifest = spark.createDataFrame(
         counts, "table_name string, rows_read bigint, rows_written bigint, rows_quarantined bigint, repeated_rows bigint"
     )

@@ -72,13 +72,11 @@ REQUIRED_KEYS = {
     "application": ["SK_ID_CURR"],
     "bureau": ["SK_ID_BUREAU"],
     "previous_application": ["SK_ID_PREV"],
-    "pos_cash_balance": ["SK_ID_PREV"],
-    "installments_payments": ["SK_ID_PREV"],
-    "credit_card_balance": ["SK_ID_PREV"],
 }
 
 # Tables that arrive as monthly files, and the key their rows must carry.
 MONTHLY_TABLES = ["pos_cash_balance", "installments_payments", "credit_card_balance"]
+MONTHLY_KEY = "SK_ID_PREV"
 
 
 def declared_schema(name: str) -> T.StructType:

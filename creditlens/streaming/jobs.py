@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,11 +29,12 @@ from creditlens.functions.columns import clean_nan, col, numeric_columns, string
 from creditlens.operators.encode import NAN_LEVEL
 from creditlens.plans import features as fx
 from creditlens.session import job_dir
-from creditlens.sources.ingest import REASON, validate
-from creditlens.sources.tables import MONTHLY_TABLES, REQUIRED_KEYS, declared_schema
+from creditlens.sources.ingest import REASON, read_raw, validate
+from creditlens.sources.tables import MONTHLY_KEY, MONTHLY_TABLES, declared_schema
 from creditlens.streaming import changelog
 
 KEY = "SK_ID_CURR"
+FILES_PER_BATCH = 200  # of an ingest
 
 
 def _root(spark: SparkSession, job: str, data_dir: str) -> str:
@@ -207,20 +209,37 @@ def bureau_balance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ ingest
 
 
+def arriving_files(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """Stream the paths of the files of ``table``, not their contents."""
+    files = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+    return files.option("maxFilesPerTrigger", FILES_PER_BATCH).load(f"{source_dir.rstrip('/')}/{table}.parquet*").select("path")
+
+
+def checked_files(files: DataFrame, table: str) -> DataFrame:
+    """The validated rows of the files at ``path``, each read with the types it was delivered with."""
+    spark, schema = files.sparkSession, declared_schema(table)
+    alike: dict[str, list[str]] = {}
+    for (path,) in files.collect():  # FILES_PER_BATCH at most
+        alike.setdefault(read_raw(spark, path).schema.json(), []).append(path)
+    out = validate(spark.createDataFrame([], schema), schema)
+    for paths in alike.values():
+        out = out.unionByName(validate(read_raw(spark, paths), schema, [MONTHLY_KEY]))
+    return out
+
+
 def monthly_balance_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append arriving monthly files to typed tables, quarantining unreadable rows.
 
-    Each batch is written once, good and quarantined rows together, so the
+    A file may hold a column in another type than declared; what cannot be cast
+    is quarantined. Each batch is written once, good and quarantined rows together, so the
     typed table (reason NULL) and the quarantine (reason set) always agree.
     Returns rows appended and quarantined per table over everything delivered.
     """
     root = _root(spark, "monthly_ingest", data_dir)
     out = []
     for table in MONTHLY_TABLES:
-        schema = declared_schema(table)
-        src = file_stream(spark, data_dir, table)
-        checked = validate(src, schema, REQUIRED_KEYS.get(table, ()))
-        run_to_changelog(checked, f"{root}/{table}", f"{root}/checkpoint_{table}", mode="append")
+        read = partial(checked_files, table=table)
+        run_to_changelog(arriving_files(spark, data_dir, table), f"{root}/{table}", f"{root}/checkpoint_{table}", "append", read)
         rows = changelog.read_all(spark, f"{root}/{table}")
         if rows is None:
             out.append((table, 0, 0))
