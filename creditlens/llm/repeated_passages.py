@@ -86,10 +86,10 @@ def _hashed(find):
 
     def mapper(batches):
         for batch in batches:
-            known = _values(batch.column(2)) if batch.num_columns > 2 else None  # of the anchors
             text, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
             for row, words in word_slices(batch.column(1)):
-                starts, found = find(words) if known is None else find(words, known)
+                known = [_values(batch.column(2).slice(row, len(words)))] if batch.num_columns > 2 else []  # of the anchors
+                starts, found = find(words, *known)
                 text.append(row + words.text_of_word()[starts])
                 hashes.append(found)
             yield _grouped(batch.column(0).to_numpy(), np.concatenate(text), np.concatenate(hashes))
@@ -108,10 +108,9 @@ def _repeated(texts: DataFrame, find) -> DataFrame:
 def _stripped(batches):
     """Each text's words that no repeated window covers."""
     for batch in batches:
-        known = _values(batch.column(2))
         for row, words in word_slices(batch.column(1)):
             starts, hashes = words.grams(WINDOW)
-            starts = starts[np.isin(hashes, known)]
+            starts = starts[np.isin(hashes, _values(batch.column(2).slice(row, len(words))))]
             edges = np.zeros(len(words.starts) + 1, dtype=np.int64)
             np.add.at(edges, starts, 1)
             np.add.at(edges, starts + WINDOW, -1)
