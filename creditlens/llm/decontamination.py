@@ -1,9 +1,9 @@
 """Training documents that hold test items of a benchmark, also edited or paraphrased.
 
-Runs of four words that a test item shares with a document are seeds. The rarer
-half of each item's seeds, by the number of documents in the corpus that hold
-them, says where to look; there the item is aligned with the document's words
-(Smith-Waterman), which tolerates replaced, missing and added words.
+Runs of four words that a test item shares with a document are seeds and say
+where to look. Wherever enough of the item's words lie around them, the item is
+aligned with the document's words (Smith-Waterman), which tolerates replaced,
+missing and added words. What other documents hold plays no part.
 """
 
 from __future__ import annotations
@@ -12,11 +12,10 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.llm.storage import stored
-from creditlens.llm.words import gram_hashes, word_slices
+from creditlens.llm.words import gram_hashes, mix, word_slices
 from creditlens.sources.tables import read_table
 
 SEED_WORDS = 4
@@ -43,14 +42,26 @@ def _seed_table(items: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.nda
     return hashes[order], item[order], place[order]
 
 
+def _ranges(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places from each begin up to its end, one range after the other, and the ranges' bounds in them."""
+    bounds = np.append(0, np.cumsum(end - begin))
+    return np.repeat(begin - bounds[:-1], end - begin) + np.arange(bounds[-1]), bounds
+
+
+def _of_item(item: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """One hash for each pair of an item's number and a word."""
+    return mix(words ^ mix(item.astype(np.uint64) + np.uint64(1)))
+
+
 def _meetings(sent):
-    """Where documents and items share seeds: the seeds, and the words around."""
+    """The words around seeds, where they can hold enough of the item."""
 
     def mapper(batches):
         ids, items, (seeds, owner, place) = sent.value
         sizes = np.array([len(x) for x in items])
         maybe = np.zeros(1 << 20, dtype=bool)
         maybe[seeds & np.uint64(len(maybe) - 1)] = True
+        own = np.unique(_of_item(np.repeat(np.arange(len(items)), sizes), np.concatenate(items)))
         for batch in batches:
             for row, words in word_slices(batch.column(1), lower=True, letters=True):
                 starts, hashes = words.grams(SEED_WORDS)
@@ -59,26 +70,29 @@ def _meetings(sent):
                 low, high = np.searchsorted(seeds, hashes, "left"), np.searchsorted(seeds, hashes, "right")
                 times = high - low
                 at = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
-                start, seed, item = np.repeat(starts, times), np.repeat(hashes, times), owner[at]
+                start, item = np.repeat(starts, times), owner[at]
                 text = np.searchsorted(words.first, start, "right") - 1
                 diagonal = start - place[at]
                 order = np.lexsort((diagonal, item, text))
-                text, item, diagonal, seed = text[order], item[order], diagonal[order], seed[order]
+                text, item, diagonal = text[order], item[order], diagonal[order]
                 # Seeds of one copy lie near one diagonal; a new window starts where they no longer do.
                 new = np.ones(len(text), dtype=bool)
                 new[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (diagonal[1:] // MARGIN != diagonal[:-1] // MARGIN)
-                first = np.flatnonzero(new)
-                text, item, diagonal = text[first], item[first], diagonal[first]
+                text, item, diagonal = text[new], item[new], diagonal[new]
                 begin = np.maximum(diagonal - MARGIN, words.first[text])
                 end = np.minimum(diagonal + sizes[item] + 2 * MARGIN, words.first[text + 1])
-                bounds = np.append(0, np.cumsum(end - begin))
-                inner = np.repeat(begin - bounds[:-1], end - begin) + np.arange(bounds[-1])
+                inner, bounds = _ranges(begin, end)
+                pairs = _of_item(np.repeat(item, end - begin), words.hashes[inner])
+                held = np.append(0, np.cumsum(own[np.minimum(np.searchsorted(own, pairs), len(own) - 1)] == pairs))
+                # Only a word of the item can match, so with fewer of them no alignment reaches the least similarity.
+                enough = held[bounds[1:]] - held[bounds[:-1]] >= LEAST_SIMILARITY * sizes[item]
+                text, item, begin, end = text[enough], item[enough], begin[enough], end[enough]
+                inner, bounds = _ranges(begin, end)
                 yield pa.record_batch(
                     {
                         "doc_id": batch.column(0).take(pa.array(row + text)),
                         "item": pa.array(item.astype(np.int32)),
                         "first_word": pa.array(begin - words.first[text]),
-                        "seeds": pa.ListArray.from_arrays(pa.array(np.append(first, len(seed)), pa.int32()), pa.array(seed.view(np.int64))),
                         "words": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(words.hashes[inner].view(np.int64))),
                     }
                 )
@@ -127,6 +141,7 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFr
     ``similarity`` is the alignment's score as a share of the score of an exact
     copy, 0.5 at least; ``first_word`` is where the words begin that the item was
     aligned with. Words are runs of letters and digits, with A-Z in lower case.
+    An edited copy is found if four words in a row are unchanged somewhere in it.
     Null texts, and items of fewer than four words, match nothing; repeated rows
     give one result; rows with a null id are judged as one document or item. The
     benchmark is read in blocks of bounded size. Other columns are ignored.
@@ -141,17 +156,8 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFr
             continue
         items = [items[i] for i in usable]
         sent = spark.sparkContext.broadcast((pa.array([block[i].item_id for i in usable]), items, _seed_table(items)))
-        meetings = documents.select("doc_id", "text").mapInArrow(
-            _meetings(sent), f"doc_id {kinds[0]}, item int, first_word long, seeds array<long>, words array<long>"
-        )
-        meetings = stored(meetings, "benchmark-seeds")
-        held = meetings.select("doc_id", "item", F.explode("seeds").alias("seed")).distinct()
-        held = held.groupBy("item", "seed").agg(F.count("*").alias("documents"))
-        rank = F.percent_rank().over(Window.partitionBy("item").orderBy("documents"))
-        rare = held.withColumn("rank", rank).where("rank <= 0.5").groupBy("item").agg(F.collect_set("seed").alias("rare"))
-        near = meetings.join(rare, "item").where(F.arrays_overlap("seeds", "rare"))
-        near = near.select("doc_id", "item", "first_word", "words")
-        found = found.union(near.mapInArrow(_aligned(sent), found.schema))
+        meetings = documents.select("doc_id", "text").mapInArrow(_meetings(sent), f"doc_id {kinds[0]}, item int, first_word long, words array<long>")
+        found = found.union(meetings.mapInArrow(_aligned(sent), found.schema))
     found = found.where(F.col("similarity") >= LEAST_SIMILARITY)
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("place"))).alias("best")
     return found.groupBy("doc_id", "item_id").agg(best).select(

@@ -121,3 +121,15 @@ def test_benchmark_items_are_found_when_edited(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {(r.doc_id, r.item_id): r.similarity for r in contaminated_documents(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
     assert found.keys() == {(0, 0), (1, 1)} and found[0, 0] == 1.0 and found[1, 1] < 1.0
+
+
+def test_edited_copy_is_found_beside_exact_ones(spark):
+    rng = random.Random(7)
+    item = [f"w{i}" for i in rng.sample(range(900), 37)]
+    edited = [f"new{i}" if i % 6 == 5 else w for i, w in enumerate(item)]
+    short = item[:6] + [f"other{i}" for i in range(31)]
+    rows = [(i, " ".join(x)) for i, x in enumerate([item, edited, item, short])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: r.similarity for r in contaminated_documents(docs, benchmark).collect()}
+    assert found.keys() == {0, 1, 2} and found[0] == found[2] == 1.0 and 0.7 < found[1] < 0.8
