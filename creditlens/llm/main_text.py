@@ -33,15 +33,17 @@ _MARKS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer menu modal "
     "nav navbar navigation newsletter notice popup promo related replies share sharing sidebar social sponsored subscribe".split()
 )
+#: Elements that hold the article. Such words in their names, as in `no-sidebar` or `has-comments`, tell what lies beside it.
+_HOLDERS = frozenset("html body main article".split())
 _SMOOTHING = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 _SMOOTHING /= _SMOOTHING.sum()
 
 
-def _marked(attributes: list[tuple[str, str | None]]) -> bool:
+def _marked(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
     for name, value in attributes:
         if name == "hidden" or (name == "aria-hidden" and value == "true"):
             return True
-        if name in ("class", "id", "role") and value:
+        if name in ("class", "id", "role") and value and tag not in _HOLDERS:
             words = value.lower().replace("-", " ").replace("_", " ").split()
             if not _MARKS.isdisjoint(words):
                 return True
@@ -79,7 +81,7 @@ class _Lines(HTMLParser):
         if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and self.open[-1][0] == tag:
             self.open.pop()
             _, out, region, article = self.open[-1]
-        out = out or tag in _LEFT_OUT or (tag == "header" and not article) or _marked(attrs)
+        out = out or tag in _LEFT_OUT or (tag == "header" and not article) or _marked(tag, attrs)
         if tag in _REGIONS:
             self.regions += 1
             region = self.regions

@@ -96,6 +96,12 @@ def test_main_text():
     assert main_text("plain text") == "plain text"
 
 
+def test_names_of_an_articles_holders_drop_nothing():
+    for tag, name in (("html", "with-ads"), ("body", "no-sidebar"), ("main", "with-sidebar"), ("article", "has-comments")):
+        page = "<html><body><main><article><p>Some text.</p><div class='has-comments'>Nice!</div></article></main></body></html>"
+        assert main_text(page.replace(f"<{tag}>", f"<{tag} class='{name}'>")) == "Some text."
+
+
 def test_url_rules_and_models(spark):
     urls = [f"https://{w}.example.com/en/{i}" for i, w in enumerate(["garden", "kitchen", "library", "museum"] * 5)]
     urls += [f"http://www.casino-{w}.example.com/{w}" for w in ("win", "bonus", "slots")]
