@@ -4,7 +4,7 @@ A parser reports tags and text as it reads; block elements end a line. Each
 line's ratio of text to tags is smoothed over its neighbours with a Gaussian.
 Lines at or above a threshold form content clusters, and a region of the page is
 kept whole if most of its text lies in these, so short paragraphs between long
-ones stay.
+ones stay. A marked article is one region with all sections and tables in it.
 """
 
 from __future__ import annotations
@@ -82,7 +82,7 @@ class _Lines(HTMLParser):
             self.open.pop()
             _, out, region, article = self.open[-1]
         out = out or tag in _LEFT_OUT or (tag == "header" and not article) or _marked(tag, attrs)
-        if tag in _REGIONS:
+        if tag in _REGIONS and not article:
             self.regions += 1
             region = self.regions
         self.open.append((tag, out, region, article or (tag in ("article", "main") and not out)))

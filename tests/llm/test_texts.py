@@ -102,6 +102,20 @@ def test_names_of_an_articles_holders_drop_nothing():
         assert main_text(page.replace(f"<{tag}>", f"<{tag} class='{name}'>")) == "Some text."
 
 
+def test_short_parts_of_an_article_stay():
+    long, short = ["word " * 99 + "end."] * 10, [f"Short line {i}." for i in range(5)]
+    cells = [f"cell {i}" for i in range(12)]
+    parts = [
+        *(f"<p>{x}</p>" for x in long),
+        "<section>" + "".join(f"<p>{x}</p>" for x in short) + "</section>",
+        "<div><table>" + "".join(f"<tr><td>{x}</td></tr>" for x in cells) + "</table></div>",
+        f"<p>{long[0]}</p>",
+    ]
+    for tag in ("article", "main"):
+        page = f"<body><div><a href=x>Link</a></div><{tag}>{''.join(parts)}</{tag}></body>"
+        assert main_text(page).split("\n") == [*long, *short, *cells, long[0]]
+
+
 def test_url_rules_and_models(spark):
     urls = [f"https://{w}.example.com/en/{i}" for i, w in enumerate(["garden", "kitchen", "library", "museum"] * 5)]
     urls += [f"http://www.casino-{w}.example.com/{w}" for w in ("win", "bonus", "slots")]
