@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditlens.llm.decontamination import contaminated_documents
 from creditlens.llm.language import UNDETERMINED, identified_languages, learned_languages
@@ -19,6 +20,15 @@ from creditlens.llm.storage import stored
 from creditlens.sources.tables import read_table
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``doc_key``: the doc_id or, where that is null, a hash of the text.
+
+    The hashes lie above 2**62, so of equal documents one with an id is the smallest.
+    """
+    of_text = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(2**62)
+    return docs.withColumn("doc_key", F.coalesce("doc_id", of_text))
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that can be told; a missing ``lang`` is filled in.
 
@@ -34,14 +44,17 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates; of repeated rows one."""
-    kept = near_duplicate_groups(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).union(docs.where("doc_id is null"))
+    keyed = _keyed(docs)
+    groups = near_duplicate_groups(keyed.select(F.col("doc_key").alias("doc_id"), "text"))
+    kept = groups.where("kept").select(F.col("doc_id").alias("doc_key")).distinct()
+    return keyed.join(kept, "doc_key", "left_semi").dropDuplicates(["doc_key", "text"]).select(docs.columns)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no item of the benchmark table."""
-    leaks = contaminated_documents(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    keyed = _keyed(docs)
+    leaks = contaminated_documents(keyed.select(F.col("doc_key").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    return keyed.join(leaks.select(F.col("doc_id").alias("doc_key")).distinct(), "doc_key", "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
