@@ -27,6 +27,9 @@ _FORMATS = [
     re.compile(r"[0-9](?:[\x20-]?[0-9])+"),
     re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 ]
+#: Phone numbers the tagger finds may be grouped in any way; 9 digits are the fewest told apart from dates.
+_ANY_PHONE = re.compile(r"\+?\(?[0-9](?:[\x20()./-]{0,2}[0-9])+")
+LEAST_PHONE_DIGITS, MOST_PHONE_DIGITS = 9, 15
 _SEED = re.compile(r"[0-9@]")
 WINDOW, STRIDE = 64, 32
 WINDOWS_AT_ONCE = 2048
@@ -59,6 +62,18 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(out)
 
 
+def _national_phone(rng: np.random.Generator) -> str:
+    """An invented phone number as written within its country, in groups of two to four digits."""
+    if rng.random() < 0.2:
+        sizes, first = [[3, 3, 3], [3, 2, 2, 2]][rng.integers(0, 2)], str(rng.integers(6, 10))
+    else:
+        sizes, first = [[2, 2, 2, 2, 2], [3, 4, 4], [4, 3, 4], [4, 3, 3], [5, 6], [5, 3, 3], [2, 4, 4], [3, 8], [4, 7], [3, 3, 4], [10], [11]][rng.integers(0, 12)], "0"
+    digits = first + "".join(map(str, rng.integers(0, 10, sum(sizes) - 1)))
+    ends = np.cumsum(sizes)
+    mark = str(rng.choice([" ", " ", " ", "-", ".", "/"] if len(sizes) == 2 else [" ", " ", " ", "-", "."]))
+    return mark.join(digits[end - size : end] for size, end in zip(sizes, ends, strict=True))
+
+
 def _made_up(rng: np.random.Generator) -> tuple[str, int]:
     """An invented piece of text, and its kind plus one, or 0 if it is no personal data."""
 
@@ -68,7 +83,7 @@ def _made_up(rng: np.random.Generator) -> tuple[str, int]:
     def word(n=8):
         return "".join(chr(97 + c) for c in rng.integers(0, 26, rng.integers(2, n)))
 
-    pick = rng.integers(0, 13)
+    pick = rng.integers(0, 16)
     a, b, c = str(rng.integers(200, 999)), digits(3), digits(4)
     if pick <= 2:
         name = [word(), f"{word()}.{digits(2)}", f"{word()}_{word()}"][pick]
@@ -81,10 +96,12 @@ def _made_up(rng: np.random.Generator) -> tuple[str, int]:
         return (card if pick == 4 else rng.choice([" ", "-"]).join(card[i : i + 4] for i in range(0, 16, 4))), 3
     if pick <= 8:
         return str(rng.choice([f"+1 ({a}) {b}-{c}", f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"+{rng.integers(1, 99)} {a} {b} {c}", f"{a}.{b}.{c}"])), 4
+    if pick <= 10:
+        return _national_phone(rng), 4
     return str(
         rng.choice(
             [digits(rng.integers(1, 9)), f"20{digits(2)}-0{rng.integers(1, 9)}-1{digits(1)}", f"{digits(1)}.{digits(1)}", f"{digits(1)}.{digits(2)}.{digits(1)}",
-             f"{digits(2)}:{digits(2)}", f"${digits(2)},{digits(3)}.{digits(2)}", f"{a}/{b}/{c}", "".join(rng.choice(list("0123456789abcdef"), 32)), f"@{word()}"]
+             f"{digits(2)}:{digits(2)}", f"${digits(2)},{digits(3)}.{digits(2)}", f"{a}/{b}/{c}", f"{rng.integers(1, 10)}{digits(rng.integers(9, 13))}", "".join(rng.choice(list("0123456789abcdef"), 32)), f"@{word()}"]
         )
     ), 0
 
@@ -137,8 +154,11 @@ def _tagged_spans(text: str, tags: np.ndarray) -> list[tuple[int, int, int]]:
             end -= 1
         inner = text[start:end]
         whole = not (text[start - 1 : start].isalnum() or text[end : end + 1].isalnum())
-        shaped = _FORMATS[kind].fullmatch(inner) if kind < 3 else re.fullmatch(r"\(?[0-9]{2,4}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}", inner)
-        if whole and shaped and _valid(kind, inner):
+        if kind == 3:
+            fits = _ANY_PHONE.fullmatch(inner) and LEAST_PHONE_DIGITS <= sum(c.isdigit() for c in inner) <= MOST_PHONE_DIGITS
+        else:
+            fits = _FORMATS[kind].fullmatch(inner) and _valid(kind, inner)
+        if whole and fits:
             out.append((start, kind, end))
     return out
 

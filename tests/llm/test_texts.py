@@ -85,6 +85,16 @@ def test_personal_data_held_out():
     assert base == [("email", "a.b@c.example.org"), ("ip", "10.0.0.1"), ("phone", "+1 (200) 555-0100")]
 
 
+def test_national_phone_numbers():
+    texts = ["the report was sent to all members of the board before noon"]
+    model = tagger.trained(*personal_data.training_windows(texts, personal_data.TRAINING_WINDOWS, 11), 5)
+    # Phone numbers are made up for this test.
+    phones = ["020 7946 0958", "06 12 34 56 78", "(212) 555-0142", "0161 496 0123"]
+    found = personal_data.personal_spans([f"the members sent {x} to the board" for x in phones], model)
+    assert [[(kind, a, b) for kind, a, b, _ in spans] for spans in found] == [[("phone", 17, 17 + len(x))] for x in phones]
+    assert personal_data.personal_spans(["the report of 2024-01-15 was sent to 1250 members"], model) == [[]]
+
+
 def test_main_text():
     page = (
         "<html><head><title>T</title><script>var a='</p>';</script></head><body><nav><a href=x>Menu</a></nav>"
