@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from creditlens.llm.workers import tidy
 from creditlens.sources.tables import read_table
 
 UNDETERMINED = "und"
-#: Labelled text taken for each language: so many documents at most, of each the first characters.
+#: Labelled text taken for each language: so many documents at most, and of each so many characters.
 SAMPLE_DOCUMENTS, SAMPLE_CHARS = 120, 300
 SEGMENT = 256  # symbols parsed side by side; a cut adds a phrase at most, for every language alike
 SLICE_BYTES = 1 << 20
@@ -122,17 +123,25 @@ class LanguageModel:
 
 
 def learned_languages(labelled: DataFrame) -> LanguageModel | None:
-    """A model from a sample of ``labelled`` (doc_id, text, lang) of bounded size, or None without labelled text."""
-    known = labelled.where("lang is not null and text is not null")
-    counts = dict(known.groupBy("lang").count().collect())
+    """A model from a sample of ``labelled`` (text, lang), or None where no row has a language and a letter.
+
+    Each language's distinct texts are drawn by a hash, so that some
+    2 * SAMPLE_DOCUMENTS are expected; of these the first SAMPLE_DOCUMENTS count,
+    each with SAMPLE_CHARS characters from anywhere in it. Copies count once.
+    """
+    known = labelled.where("lang is not null").where(F.col("text").rlike(r"\p{L}"))
+    known = known.select("lang", "text", F.shiftrightunsigned(F.xxhash64("text"), 34).alias("drawn"))
+    counts = dict(known.groupBy("lang").agg(F.approx_count_distinct("drawn")).collect())
     if not counts:
         return None
-    share = F.coalesce(*[F.when(F.col("lang") == x, F.lit(min(1.0, 2 * SAMPLE_DOCUMENTS / n))) for x, n in counts.items()])
-    drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30))
-    rows = known.select("lang", drawn.alias("drawn"), F.substring("text", 1, SAMPLE_CHARS).alias("text"), share.alias("share"))
-    rows = sorted(map(tuple, rows.where(F.col("drawn") < F.col("share") * (1 << 30)).select("lang", "drawn", "text").collect()))
-    samples = {x: " ".join([t for lang, _, t in rows if lang == x][:SAMPLE_DOCUMENTS]).encode() for x in counts}
-    return LanguageModel({x: text for x, text in samples.items() if text})
+    share = F.coalesce(*[F.when(F.col("lang") == x, F.lit(min(1.0, 2 * SAMPLE_DOCUMENTS / max(n, 1)))) for x, n in counts.items()])
+    places = F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1
+    part = F.col("text").substr((F.pmod(F.xxhash64("text", F.lit(1)), places) + 1).cast("int"), F.lit(SAMPLE_CHARS))
+    rows = known.where(F.col("drawn") < share * (1 << 30)).select("lang", "drawn", part.alias("part")).distinct()
+    rows = sorted(map(tuple, rows.collect()))
+    samples = {x: " ".join([part for lang, _, part in rows if lang == x][:SAMPLE_DOCUMENTS]).encode() for x in counts}
+    samples = {x: text for x, text in samples.items() if text.strip()}
+    return LanguageModel(samples) if samples else None
 
 
 def _identified(state):
@@ -172,7 +181,8 @@ def identified_languages(documents: DataFrame, model: LanguageModel | None, keep
     first by name; `und` if the text is null or has no letter, or nothing was
     learned. ``score`` is 0 if a second language needs as few phrases, and
     rises towards 1; ``phrase_length`` is the mean length of a phrase. Only
-    ``text`` is judged, as a whole. Repeated rows are judged each.
+    ``text`` is judged, however long, as a whole. Repeated rows are judged each;
+    an empty table gives an empty one; other columns than ``keep`` are ignored.
     """
     if model is None:
         return documents.select(*keep, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("phrase_length"))
@@ -180,7 +190,7 @@ def identified_languages(documents: DataFrame, model: LanguageModel | None, keep
     rows = rows.toDF(*[f"c{i}" for i in range(len(keep))], "text", "lettered")
     new = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("phrase_length", T.DoubleType())]
     sent = documents.sparkSession.sparkContext.broadcast(vars(model))
-    found = rows.mapInArrow(_identified(sent), T.StructType([*rows.schema.fields[:-2], *new]))
+    found = rows.mapInArrow(tidy(_identified(sent)), T.StructType([*rows.schema.fields[:-2], *new]))
     return found.toDF(*keep, *[f.name for f in new])
 
 

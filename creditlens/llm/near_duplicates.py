@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from creditlens.llm.components import connected_components
 from creditlens.llm.storage import stored
 from creditlens.llm.words import Words, mix, word_slices
+from creditlens.llm.workers import tidy
 from creditlens.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -166,7 +167,7 @@ def _crowded_pairs(mixed: DataFrame, heads: DataFrame, sets: DataFrame) -> DataF
     """
     mixed = stored(mixed.select("bucket", "doc", "grp"), "mixed-buckets")
     docs = mixed.select("doc").distinct()
-    wide = sets.join(docs, "doc").mapInArrow(_long_sketches, "doc long, long_bits binary")
+    wide = sets.join(docs, "doc").mapInArrow(tidy(_long_sketches), "doc long, long_bits binary")
     blocks = mixed.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     slots = mixed.count() // BLOCK + 1
     slot = F.when(F.col("blocks") > 1, F.col("bucket")).otherwise(F.pmod("bucket", F.lit(slots)))
@@ -207,7 +208,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select("doc_id", "text")
     signed = stored(
-        texts.mapInArrow(_signatures, "doc_id long, n_shingles long, print_1 long, print_2 long, bands array<long>, bits array<long>"),
+        texts.mapInArrow(tidy(_signatures), "doc_id long, n_shingles long, print_1 long, print_2 long, bands array<long>, bits array<long>"),
         "signatures",
     )
     alike = ["n_shingles", "print_1", "print_2"]
@@ -218,7 +219,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     placed = heads.select("doc", F.explode("bands").alias("bucket"))
     buckets = stored(placed.join(placed.groupBy("bucket").count().where("count > 1").select("bucket"), "bucket"), "buckets")
     wanted = buckets.select(F.col("doc").alias("doc_id")).distinct()
-    sets = stored(texts.join(wanted, "doc_id").mapInArrow(_sets, "doc long, shingles array<long>").dropDuplicates(["doc"]), "shingle-sets")
+    sets = stored(texts.join(wanted, "doc_id").mapInArrow(tidy(_sets), "doc long, shingles array<long>").dropDuplicates(["doc"]), "shingle-sets")
 
     links = groups = None
     for step in range(PIVOT_ROUNDS + 1):

@@ -10,7 +10,6 @@ each, give the partitions' offsets.
 from __future__ import annotations
 
 import os
-from functools import lru_cache
 from itertools import batched, pairwise
 
 import numpy as np
@@ -21,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditlens.llm.storage import stored
+from creditlens.llm.workers import tidy
 from creditlens.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024
@@ -28,8 +28,8 @@ SEPARATOR = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Bytes of text handled at once; a longer text is handled on its own, whole.
 SLICE_BYTES = 1 << 22
-#: Distinct words whose ids are kept for later slices, some 30 MB; beyond, the memory starts anew.
-REMEMBERED_WORDS = 1_000_000
+#: Distinct words and their ids that a task keeps for later slices, in bytes; beyond, the memory starts anew.
+REMEMBERED_BYTES = 1 << 25
 JOINED_WORDS = 100  # encoded as one text; longer ones take longer a word
 JOINED_TEXTS = 100
 _ADJACENT_SPACE = r"[\t-\r\x1C-\x20\x{85}\p{Z}]{2}"
@@ -88,7 +88,7 @@ class TextEncoder:
 
     def _remembered(self, pieces: pa.StringArray) -> np.ndarray:
         """The place of each of some distinct pieces in the memory, which takes in the new ones."""
-        if len(self.known) > REMEMBERED_WORDS:
+        if self.known.nbytes + self.known_ids.nbytes > REMEMBERED_BYTES:
             self._forget()
         place = pc.index_in(pieces, value_set=self.known)
         missing = place.is_null()
@@ -123,15 +123,9 @@ class TextEncoder:
         return out
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> TextEncoder:
-    """One encoder for all tasks of a Python worker."""
-    return TextEncoder(definition)
-
-
 def _tokenized(definition):
     def mapper(batches):
-        encode = _encoder(definition.value)
+        encode = TextEncoder(definition.value)
         end = np.array([SEPARATOR], dtype=encode.kind).tobytes()
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
@@ -153,7 +147,6 @@ def _tokenized(definition):
                     }
                 )
                 before, row = int(ends[-1]), to
-        pa.default_memory_pool().release_unused()  # Python workers live on and run other steps
 
     return mapper
 
@@ -202,7 +195,7 @@ def packed_sequences(documents: DataFrame, tokenizer_path: str) -> DataFrame:
         definition = spark.sparkContext.broadcast(f.read())
     kind = documents.schema["doc_id"].dataType.simpleString()
     tokenized = documents.select("doc_id", "text").mapInArrow(
-        _tokenized(definition), f"part int, before long, doc_id {kind}, doc_tokens long, ids binary"
+        tidy(_tokenized(definition)), f"part int, before long, doc_id {kind}, doc_tokens long, ids binary"
     )
     tokenized = stored(tokenized, "tokens", "zstd")
     totals = tokenized.groupBy("part").agg(F.sum("doc_tokens").alias("total"))
@@ -210,7 +203,7 @@ def packed_sequences(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     offsets = totals.select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("offset"))
     placed = tokenized.join(F.broadcast(offsets), "part")  # a row for each partition of the input
     return placed.select("doc_id", (F.col("offset") + F.col("before")).alias("first"), "doc_tokens", "ids").mapInArrow(
-        _cut, f"doc_id {kind}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+        tidy(_cut), f"doc_id {kind}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
     )
 
 

@@ -10,6 +10,7 @@ from the window in whose middle it lies closest.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.llm import tagger
-from creditlens.llm.spans import Span, marked, span_report
+from creditlens.llm.spans import Span, marked, outside, span_report
+from creditlens.llm.workers import tidy
 from creditlens.sources.tables import read_table
 
 KINDS = ["email", "ip", "card", "phone"]
+_MAILBOX = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _FORMATS = [
     re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
-    re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)"),
+    re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)"),
     re.compile(r"[0-9](?:[\x20-]?[0-9])+"),
     re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 ]
@@ -53,11 +57,28 @@ def _valid(kind: int, text: str) -> bool:
     return kind == 0 or 10 <= len(digits) <= 15
 
 
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """What the email format matches, sought from each at sign to the left, as long runs without one match nothing."""
+    last = 0
+    at = text.find("@")
+    while at >= 0:
+        domain, start = _DOMAIN.match(text, at), at
+        if domain:
+            while start > last and text[start - 1] in _MAILBOX:
+                start -= 1
+        if domain and start < at:
+            yield start, domain.end()
+            last = domain.end()
+        at = text.find("@", max(at + 1, last))
+
+
 def known_spans(text: str) -> list[tuple[int, int, int]]:
     """Start, kind and end of the spans in the known formats."""
     out = []
     for kind, (needs, shape) in enumerate(zip("@.0+", _FORMATS, strict=True)):
-        if needs == "0" or needs in text:
+        if kind == 0:
+            out += [(start, kind, end) for start, end in _emails(text)]
+        elif needs == "0" or needs in text:
             out += [(m.start(), kind, m.end()) for m in shape.finditer(text) if _valid(kind, m[0])]
     return sorted(out)
 
@@ -128,9 +149,9 @@ def training_windows(texts: list[str], n: int, seed: int) -> tuple[np.ndarray, n
 
 
 def learned_tagger(documents: DataFrame, seed: int = 11) -> dict[str, np.ndarray]:
-    """A tagger trained with up to SAMPLE_TEXTS texts of ``documents`` as surroundings."""
-    rows = documents.where("text is not null").select(F.substring("text", 1, SAMPLE_CHARS).alias("text"))
-    texts = sorted(r.text for r in rows.limit(SAMPLE_TEXTS).collect())
+    """A tagger trained with up to SAMPLE_TEXTS texts of ``documents``, drawn by a hash, as surroundings."""
+    rows = documents.where("text is not null").select(F.xxhash64("text").alias("drawn"), F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+    texts = [r.text for r in rows.orderBy("drawn", "text").limit(SAMPLE_TEXTS).collect()]
     return tagger.trained(*training_windows(texts, TRAINING_WINDOWS, seed), len(KINDS) + 1)
 
 
@@ -182,8 +203,9 @@ def personal_spans(texts: list[str], model: dict[str, np.ndarray]) -> list[list[
     out = []
     for i, text in enumerate(texts):
         spans = [(*s, True) for s in known[i]]
+        free = outside(known[i])
         for start, kind, end in _tagged_spans(text, tags[i]) if i in tags else ():
-            if all(end <= a or b <= start for a, _, b in known[i]):
+            if free(start, end):
                 spans.append((start, kind, end, False))
         out.append([(KINDS[kind], start, end, base) for start, kind, end, base in sorted(spans)])
     return out
@@ -194,7 +216,8 @@ def personal_data_in(documents: DataFrame, model: dict[str, np.ndarray]) -> Data
 
     Spans in the known formats are marked ``base`` and may overlap each other;
     those of the tagger lie outside them. A null or empty text has none;
-    repeated rows are read each; null ids are kept.
+    repeated rows are read each; null ids are kept; an empty table gives an empty
+    one; other columns are ignored. Long texts are read whole.
     """
     sent = documents.sparkSession.sparkContext.broadcast(model)
     return marked(documents, lambda: lambda texts: personal_spans(texts, sent.value))
@@ -219,7 +242,7 @@ def without_personal_data(documents: DataFrame, model: dict[str, np.ndarray]) ->
                 columns[place] = pa.array(texts, pa.string())
                 yield pa.RecordBatch.from_arrays(columns, names=some.schema.names)
 
-    return documents.mapInArrow(mapper, documents.schema)
+    return documents.mapInArrow(tidy(mapper), documents.schema)
 
 
 def _replaced(text: str, spans: list[Span]) -> str:

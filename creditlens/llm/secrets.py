@@ -14,7 +14,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditlens.llm.spans import Span, marked, span_report
+from creditlens.llm.spans import Span, marked, outside, span_report
 from creditlens.sources.tables import read_table
 
 KINDS = ["assign", "access", "hex"]
@@ -62,13 +62,14 @@ def secret_spans(text: str) -> list[Span]:
     known += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     known += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     found = [(start, kind, end, True) for start, kind, end in known]
+    free = outside(known)
     for m in _CANDIDATE.finditer(text):
         if not _MIXED.match(m[0]) or _ALLOWED.fullmatch(m[0]):
             continue
         bits = next(bits for shape, bits in _CLASSES if shape.fullmatch(m[0]))
         for start, end in random_stretches(m[0], bits):
             start, end = start + m.start(), end + m.start()
-            if all(end <= a or b <= start for a, _, b in known):
+            if free(start, end):
                 found.append((start, len(KINDS), end, False))
     names = [*KINDS, "entropy"]
     return [(names[kind], start, end, base) for start, kind, end, base in sorted(found)]
@@ -79,7 +80,9 @@ def secrets_in(documents: DataFrame) -> DataFrame:
 
     Spans of the known formats (assign, access, hex) may overlap each other and
     are marked ``base``; random stretches (entropy) lie outside them. A null or
-    empty text has none; repeated rows are scanned each; null ids are kept.
+    empty text has none; repeated rows are scanned each; null ids are kept; an
+    empty table gives an empty one; other columns are ignored. Long texts are
+    scanned whole, in time that grows with their length.
     """
     return marked(documents, lambda: lambda texts: map(secret_spans, texts))
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterable
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditlens.llm.workers import tidy
+
 #: Places count code points; the end is exclusive.
 SPANS = "array<struct<kind:string,start:int,end:int,base:boolean>>"
 _TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("base", pa.bool_())]))
@@ -15,6 +19,18 @@ _TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end"
 Span = tuple[str, int, int, bool]
 
 
+def outside(spans: list[tuple[int, int, int]]) -> Callable[[int, int], bool]:
+    """Tells whether a stretch overlaps none of ``spans`` (start, kind, end), which may overlap each other."""
+    spans = sorted(spans)
+    starts, reached = [a for a, _, _ in spans], list(accumulate((b for _, _, b in spans), max))
+
+    def free(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return before == 0 or reached[before - 1] <= start
+
+    return free
+
+
 def marked(documents: DataFrame, make_finder: Callable[[], Callable[[list[str]], Iterable[list[Span]]]]) -> DataFrame:
     """``doc_id, spans`` for each row of ``documents`` (doc_id, text); a null text is empty.
 
@@ -32,7 +48,7 @@ def marked(documents: DataFrame, make_finder: Callable[[], Callable[[list[str]],
                 yield pa.record_batch({"doc_id": some.column(0), "spans": pa.array(found, _TYPE)})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(mapper, f"doc_id {kind}, spans {SPANS}")
+    return documents.select("doc_id", "text").mapInArrow(tidy(mapper), f"doc_id {kind}, spans {SPANS}")
 
 
 def span_report(found: DataFrame, kinds: list[str]) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditlens.llm.storage import stored
+from creditlens.llm.workers import tidy
 from creditlens.sources.tables import read_table
 
 BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -246,8 +247,6 @@ def _aligned(definition, model):
                 maps = pair_bitmaps(links.values.to_numpy()[ends[0] : ends[-1]][good[docs]], docs[good[docs]])
                 yield _rows(fields, len(maps), chunk=np.full(len(maps), chunk), **dict(zip(maps.schema.names, maps.columns, strict=True)))
                 chunk, row = chunk + 1, to
-        del align
-        pa.default_memory_pool().release_unused()
 
     return mapper
 
@@ -293,7 +292,7 @@ def _alignment(documents: DataFrame, byte_tokenizer: str, piece_tokenizer: str)
         f"chunk long, doc_id {kind}, nth int, n_a long, n_b long, n_links long, groups_sha256 string, "
         "pair long, n_documents long, places array<short>, words array<long>"
     )
-    return stored(rows.mapInArrow(_aligned(*sent), schema), "token-alignment", "zstd")
+    return stored(rows.mapInArrow(tidy(_aligned(*sent)), schema), "token-alignment", "zstd")
 
 
 def _pair_counts(aligned: DataFrame) -> DataFrame:
