@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.llm.decontamination import contaminated_documents
@@ -21,12 +21,18 @@ from creditlens.sources.tables import read_table
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``doc_key``: the doc_id or, where that is null, a hash of the text.
+    """``document`` (all columns of ``docs``) and a ``doc_id`` that is never null.
 
-    The hashes lie above 2**62, so of equal documents one with an id is the smallest.
+    Where there is none, a hash of the text takes its place. The hashes lie above
+    2**62, so of equal documents one with an id is the smallest.
     """
     of_text = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(2**62)
-    return docs.withColumn("doc_key", F.coalesce("doc_id", of_text))
+    return docs.select(_document(docs), F.coalesce("doc_id", of_text).alias("doc_id"))
+
+
+def _document(docs: DataFrame) -> Column:
+    """All columns as one, so that none clashes with those a stage adds."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,23 +44,24 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     model = learned_languages(docs)
     if model is None:
         return docs
-    found = identified_languages(docs, model, docs.columns).where(f"lang_pred <> '{UNDETERMINED}'")
-    return found.selectExpr(*["coalesce(lang, lang_pred) as lang" if c == "lang" else f"`{c}`" for c in docs.columns])
+    found = identified_languages(docs.select(_document(docs), "text"), model, ["document"]).where(F.col("lang_pred") != UNDETERMINED)
+    lang = F.coalesce("document.lang", "lang_pred").alias("lang")
+    return found.select(*[lang if c == "lang" else F.col(f"document.`{c}`") for c in docs.columns])
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates; of repeated rows one."""
     keyed = _keyed(docs)
-    groups = near_duplicate_groups(keyed.select(F.col("doc_key").alias("doc_id"), "text"))
-    kept = groups.where("kept").select(F.col("doc_id").alias("doc_key")).distinct()
-    return keyed.join(kept, "doc_key", "left_semi").dropDuplicates(["doc_key", "text"]).select(docs.columns)
+    kept = near_duplicate_groups(keyed.select("doc_id", "document.text")).where("kept").select("doc_id").distinct()
+    same = keyed.withColumn("print", F.xxhash64("document.text"))
+    return same.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "print"]).select("document.*")
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no item of the benchmark table."""
     keyed = _keyed(docs)
-    leaks = contaminated_documents(keyed.select(F.col("doc_key").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
-    return keyed.join(leaks.select(F.col("doc_id").alias("doc_key")).distinct(), "doc_key", "left_anti").select(docs.columns)
+    leaks = contaminated_documents(keyed.select("doc_id", "document.text"), read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
+    return keyed.join(leaks, "doc_id", "left_anti").select("document.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
