@@ -136,3 +136,16 @@ def category_shares(df: DataFrame, key: str, columns: Sequence[str]) -> DataFram
     spread = own.join(F.broadcast(levels), "column_name").select(col(key), "column_name", "own", "total", F.explode("levels").alias("value"))
     share = F.coalesce(F.try_element_at("own", F.col("value")), F.lit(0)) / F.col("total")
     return spread.select(col(key), "column_name", "value", share.alias("share"))
+
+
+def outcome_rates(df: DataFrame, label: str, columns: list[str] | None = None) -> DataFrame:
+    """How often ``label`` is 1 in each category: ``column_name, value, clients, defaults, default_rate``.
+
+    Every exact text of every string column is a category, null among them. Rows
+    with another label than 0 or 1 do not count. All columns share one aggregate.
+    """
+    columns = columns or string_columns(df)
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), col(c).alias("value")) for c in columns])).alias("cell")
+    long = df.where(col(label).isin(0, 1)).select((col(label) == 1).alias("hit"), cells)
+    counted = long.groupBy("cell.column_name", "cell.value").agg(F.count("*").alias("clients"), F.count_if("hit").alias("defaults"))
+    return counted.withColumn("default_rate", F.col("defaults") / F.col("clients"))

@@ -91,6 +91,34 @@ def threshold_table(scored: DataFrame, label: str = "label", score: str = "score
     return falling.select("score", "pos", "neg", tp.alias("tp"), fp.alias("fp"), (tp - F.col("pos")).alias("tp_above"))
 
 
+def cheapest_threshold(scored: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
+    """The score from which predicting a default costs least, in one row with its counts and costs.
+
+    Candidates are every distinct score and null, which predicts no default at
+    all. A missed default weighs nine false alarms; costs are compared in these
+    whole numbers, so equal ones are equal, and go to the highest threshold, null
+    first. ``cost_per_row_at_half`` is the cost of predicting a default above 0.5.
+    Without rows the threshold and costs are null.
+    """
+    misses, alarms = round(FN_WEIGHT * 10), round(FP_WEIGHT * 10)
+    table = threshold_table(scored, label, score)
+    totals = table.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(name) for c, name in (("pos", "all_pos"), ("neg", "all_neg"))],
+        F.coalesce(F.sum(F.when(F.col("score") <= 0.5, misses * F.col("pos")).otherwise(alarms * F.col("neg"))), F.lit(0)).alias("at_half"),
+        # The cost beyond that of predicting no default: each default found saves nine, each false alarm costs one.
+        F.min(F.struct((alarms * F.col("fp") - misses * F.col("tp")).alias("more"), (-F.col("score")).alias("falling"), "score", "tp", "fp")).alias("best"),
+    )
+    better = F.col("best.more") < 0
+    tp, fp = (F.when(better, F.col(f"best.{c}")).otherwise(0) for c in ("tp", "fp"))
+    rows = F.nullif(F.col("all_pos") + F.col("all_neg"), F.lit(0))
+    return totals.select(
+        F.when(better, F.col("best.score")).alias("threshold"),
+        (F.col("all_neg") - fp).alias("tn"), fp.alias("fp"), (F.col("all_pos") - tp).alias("fn"), tp.alias("tp"),
+        ((misses * (F.col("all_pos") - tp) + alarms * fp) / (10 * rows)).alias("cost_per_row"),
+        (F.col("at_half") / (10 * rows)).alias("cost_per_row_at_half"),
+    )
+
+
 def ranking_areas(table: DataFrame) -> DataFrame:
     """``auc, average_precision`` of a threshold table, in one pass.
 

@@ -8,6 +8,7 @@ the number of columns.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,3 +124,28 @@ def _union_all(parts: Sequence[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def column_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``table_name, column_name, rows, nulls, total, characters`` of each column, to compare two copies of a table.
+
+    ``total`` adds up a numeric column's finite values, ``characters`` counts the
+    code points of a text column; for other columns they are null.
+    """
+    out = []
+    for name, df in tables.items():
+        found = []
+        for f in df.schema.fields:
+            c = col(f.name)
+            value = c.cast("double")
+            total = F.sum(F.when(F.isnan(value) | (F.abs(value) == float("inf")), 0.0).otherwise(value)) if is_numeric(f) else None
+            characters = F.sum(F.length(c)) if is_string(f) else None
+            found.append(
+                F.struct(
+                    F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"), F.count("*").alias("rows"), F.count_if(c.isNull()).alias("nulls"),
+                    (F.lit(None).cast("double") if total is None else F.coalesce(total, F.lit(0.0))).alias("total"),
+                    (F.lit(None).cast("long") if characters is None else F.coalesce(characters, F.lit(0))).cast("long").alias("characters"),
+                )
+            )
+        out.append(df.agg(F.array(*found).alias("columns")).select(F.inline("columns")))
+    return reduce(DataFrame.union, out)

@@ -30,6 +30,11 @@ def business_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.business_cost(scored_set(spark, data_dir))
 
 
+def decision_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score from which an application should count as a default, at the lowest business cost."""
+    return metrics.cheapest_threshold(scored_set(spark, data_dir))
+
+
 def threshold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, precision, recall and F1 of the positive class."""
     return metrics.threshold_metrics(scored_set(spark, data_dir))

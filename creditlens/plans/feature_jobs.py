@@ -15,12 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from creditlens.functions.aggregates import all_column_spec
 from creditlens.functions.aggregates import grouped_stats as spec_stats
 from creditlens.functions.aggregates import segmented_stats as spec_segments
-from creditlens.functions.columns import clean_nan, col, is_string
+from creditlens.functions.columns import clean_nan, col, is_string, numeric_columns
 from creditlens.operators import encode, profile
 from creditlens.operators.categories import category_shares as shares_by_key
+from creditlens.operators.correlation import correlations
+from creditlens.operators.shift import column_shifts
 from creditlens.plans import features as fx
 from creditlens.session import job_dir
 from creditlens.sources import store
+from creditlens.sources.delimited import CSV_READ, CSV_WRITE
 from creditlens.sources.tables import read_table, read_tables
 
 # The bureau amounts shown by the generic spec-driven aggregate.
@@ -160,18 +163,6 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-# Nulls are empty fields and empty texts quoted ones; spaces, quotes and line feeds in a value stay as they are.
-CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-CSV_WRITE = {**CSV_OPTIONS, "nullValue": "", "emptyValue": '""'}
-# The reader compares each value with nullValue after telling quoted from empty fields, so it must be no real value.
-CSV_READ = {**CSV_OPTIONS, "nullValue": "\x00", "emptyValue": "", "multiLine": "true"}
-
-
 def export_csv(df: DataFrame, root: str) -> str:
     """Write ``df`` as delimited text with a header row, as a new version of ``root``."""
     return store.publish(df, root, fmt="csv", options=CSV_WRITE)
@@ -200,3 +191,23 @@ def model_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = matrix.where(col("TARGET").isin(0, 1))
     feats = [f.name for f in matrix.schema.fields if f.name not in ("SK_ID_CURR", "TARGET") and not is_string(f)]
     return profile.model_input_check(labelled, feats)
+
+
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of all numeric client features with each other and with the label.
+
+    Shows features that say the same, and those that go with default.
+    """
+    matrix = feature_table(spark, data_dir)
+    return correlations(matrix, numeric_columns(matrix, ["SK_ID_CURR"]))
+
+
+def applicant_shift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How differently each client feature is distributed among clients awaiting a decision.
+
+    A model knows only the labelled clients; where the others differ, its scores say less.
+    """
+    matrix = feature_table(spark, data_dir).where(col("TARGET").isNull() | col("TARGET").isin(0, 1))
+    columns = [c for c in matrix.columns if c not in ("SK_ID_CURR", "TARGET")]
+    shifts = column_shifts(matrix, col("TARGET").isNotNull(), columns)
+    return shifts.withColumnsRenamed({"first_missing": "labelled_missing", "second_missing": "waiting_missing"})

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditlens.session import job_dir
-from creditlens.sources.ingest import load_delivery
+from creditlens.operators.profile import column_totals
+from creditlens.session import job_dir, run_id
+from creditlens.sources.ingest import load_delivery, read_delivery_table
 from creditlens.sources.tables import CREDIT_TABLES, table_path
 
 
@@ -17,3 +18,14 @@ def load_credit_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sources = {name: table_path(data_dir, name) for name in CREDIT_TABLES}
     return load_delivery(spark, sources, job_dir(spark, "typed_tables"), fmt="parquet")
+
+
+def load_delimited_tables(spark: SparkSession, delivery_dir: str) -> DataFrame:
+    """Load the seven tables from delimited text, ``{delivery_dir}/{table}.csv``, into typed tables.
+
+    Returns totals of each loaded column, by which a delivery can be compared
+    with its source. Lines that cannot be read are kept aside with the reason.
+    """
+    root = job_dir(spark, "delimited_tables", run_id())
+    load_delivery(spark, {name: f"{delivery_dir.rstrip('/')}/{name}.csv" for name in CREDIT_TABLES}, root, fmt="csv")
+    return column_totals({name: read_delivery_table(spark, root, name) for name in CREDIT_TABLES})

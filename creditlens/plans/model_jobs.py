@@ -250,3 +250,12 @@ def lime_explain(spark: SparkSession, data_dir: str, clients: Sequence[int] | No
     """The ten locally most important feature conditions for each of ``clients``, by default every held-out client."""
     chosen, feats, stats, model = _explain_setup(spark, data_dir, clients)
     return explain.explain(chosen, feats, stats, model, ID, LABEL, seed=SEED)
+
+
+def lime_explain_stability(spark: SparkSession, data_dir: str, clients: Sequence[int] | None = None) -> DataFrame:
+    """How far the top conditions of each of ``clients`` agree over five seeds, by default of every held-out client.
+
+    If they hardly do, 5,000 neighbours are too few for these clients.
+    """
+    chosen, feats, stats, model = _explain_setup(spark, data_dir, clients)
+    return explain.stability(chosen, feats, stats, model, ID)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from creditlens.functions.columns import numeric_columns, string_columns
 from creditlens.operators import categories, distribution, profile
-from creditlens.sources.tables import read_table, read_tables
+from creditlens.operators.links import link_report
+from creditlens.sources.tables import MONTHLY_TABLES, read_table, read_tables
 
 EXCLUDED = ("SK_ID_CURR", "TARGET")
 # Relative rank error of the approximate quartiles.
@@ -53,6 +54,23 @@ def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.top_categories(_application(spark, data_dir))
 
 
+def category_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default rate of each category of every text column of the application table."""
+    return categories.outcome_rates(_application(spark, data_dir), "TARGET")
+
+
+def history_link_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the loan histories whose client or loan is unknown, or belongs to another client.
+
+    The client features leave such rows out or count them for the wrong client.
+    """
+    tables = read_tables(spark, data_dir)
+    monthly = {name: tables[name] for name in MONTHLY_TABLES}
+    clients = link_report(tables["application"], {"bureau": tables["bureau"], "previous_application": tables["previous_application"], **monthly}, "SK_ID_CURR")
+    loans = link_report(tables["previous_application"], monthly, "SK_ID_PREV", owner="SK_ID_CURR")
+    return clients.union(loans).union(link_report(tables["bureau"], {"bureau_balance": tables["bureau_balance"]}, "SK_ID_BUREAU"))
+
+
 def lump_rare_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Application rows with rare string values rewritten to 'other'."""
     app = _application(spark, data_dir)

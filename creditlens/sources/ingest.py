@@ -17,29 +17,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from creditlens.functions.columns import col
+from creditlens.functions.columns import NUMERIC_TYPES, col
 from creditlens.sources import store
+from creditlens.sources.delimited import UNPARSED, read_text_fields
 from creditlens.sources.tables import REQUIRED_KEYS, declared_schema
 
 REASON = "quarantine_reason"
 
 
 def read_raw(spark: SparkSession, path: str | list[str], fmt: str = "parquet") -> DataFrame:
-    """Read source files as delivered: CSV as text with a header, other formats as stored."""
+    """Read source files as delivered: CSV fields as text, other formats as stored."""
     if fmt == "csv":
-        return spark.read.option("header", True).option("inferSchema", False).csv(path)
+        return read_text_fields(spark, path)
     return spark.read.format(fmt).load(path)
 
 
 def validate(raw: DataFrame, schema: T.StructType, required=()) -> DataFrame:
-    """Typed columns plus ``quarantine_reason`` (NULL for a good row)."""
-    present = set(raw.columns)
+    """Typed columns plus ``quarantine_reason`` (NULL for a good row).
+
+    A field is unreadable if it cannot be converted, or not without changing its value.
+    """
+    present = {f.name: f.dataType for f in raw.schema.fields}
     typed, problems = [], []
     for f in schema.fields:
         if f.name in present:
             src = col(f.name)
             value = src.try_cast(f.dataType)
-            problems.append(F.when(src.isNotNull() & value.isNull(), F.lit(f"unreadable {f.name}")))
+            unreadable = src.isNotNull() & value.isNull()
+            if isinstance(present[f.name], NUMERIC_TYPES) and present[f.name] != f.dataType:
+                unreadable |= value.cast(present[f.name]) != src
+            problems.append(F.when(unreadable, F.lit(f"unreadable {f.name}")))
         else:
             value = F.lit(None).cast(f.dataType)
             problems.append(F.lit(f"missing column {f.name}"))
@@ -47,7 +54,10 @@ def validate(raw: DataFrame, schema: T.StructType, required=()) -> DataFrame:
     for key in required:
         problems.append(F.when(col(key).try_cast(schema[key].dataType).isNull(), F.lit(f"missing key {key}")))
     reason = F.concat_ws("; ", *problems)
-    raw_text = F.to_json(F.struct(*[col(c).cast("string").alias(c) for c in raw.columns]))
+    raw_text = F.to_json(F.struct(*[col(c).cast("string").alias(c) for c in raw.columns if c != UNPARSED]))
+    if UNPARSED in present:
+        broken = col(UNPARSED).isNotNull()
+        reason, raw_text = F.when(broken, F.lit("wrong number of fields")).otherwise(reason), F.coalesce(col(UNPARSED), raw_text)
     return raw.select(
         *typed,
         F.when(reason != "", reason).alias(REASON),
@@ -87,7 +97,7 @@ def load_delivery(spark: SparkSession, sources: Mapping[str, str], out_root: str
         quarantined = spark.read.parquet(f"{version}/quarantine/{name}")
         n_written = written.count()
         n_bad = quarantined.count()
-        counts.append((name, raw.count(), n_written, n_bad, int(repeated_rows(written).first()[0])))
+        counts.append((name, n_written + n_bad, n_written, n_bad, int(repeated_rows(written).first()[0])))
     manifest = spark.createDataFrame(
         counts, "table_name string, rows_read bigint, rows_written bigint, rows_quarantined bigint, repeated_rows bigint"
     )
@@ -95,9 +105,9 @@ def load_delivery(spark: SparkSession, sources: Mapping[str, str], out_root: str
     return spark.read.parquet(f"{version}/manifest")
 
 
-def read_delivery_table(spark: SparkSession, out_root: str, name: str) -> DataFrame:
-    """A typed table of the newest complete delivery."""
+def read_delivery_table(spark: SparkSession, out_root: str, name: str, part: str = "tables") -> DataFrame:
+    """A typed table of the newest complete delivery, or with ``part="quarantine"`` the rows kept out of it."""
     version = store.current_version(spark, out_root, marker=f"manifest/{store.SUCCESS}")
     if version is None:
         raise FileNotFoundError(f"no complete delivery under {out_root}")
-    return spark.read.parquet(f"{version}/tables/{name}")
+    return spark.read.parquet(f"{version}/{part}/{name}")

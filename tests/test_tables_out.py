@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 from creditlens.operators.categories import category_shares
-from creditlens.operators.explain import _condition, _truncated_normal
+from creditlens.operators.explain import _bin_quantiles, _condition
 from creditlens.operators.metrics import roc_auc
 from creditlens.plans.feature_jobs import export_csv, read_export
 from creditlens.session import job_dir
@@ -38,5 +38,6 @@ def test_explanations_keep_exact_bounds():
     import numpy as np
 
     assert _condition("f", 0.5881, None) == "f > 0.5881"
-    drawn = _truncated_normal(np.random.default_rng(1), 0.1, 5.0, 0.0, 0.2, 4000)
+    steps = _bin_quantiles(0.1, 5.0, 0.0, 0.2)
+    drawn = np.interp(np.random.default_rng(1).uniform(0, len(steps) - 1, 4000), np.arange(len(steps)), steps)
     assert drawn.min() >= 0 and drawn.max() <= 0.2 and abs(drawn.mean() - 0.1) < 0.01
