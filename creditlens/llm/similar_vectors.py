@@ -6,6 +6,8 @@ hyperplanes. Vectors that agree on all signs of a table are compared exactly.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,28 +19,44 @@ from creditlens.llm.storage import stored
 from creditlens.sources.tables import read_table
 
 LEAST_COSINE = 0.93
-TABLES, PLANES = 24, 8  # a pair of cosine 0.93 shares a bucket of some table in all but 2 of 100,000 cases
-GROUP_PLANES = 4  # planes whose signs form a task's group; the others are told apart within it
+MISSED = 2.2e-5  # the share of pairs of just that cosine that share a bucket in no table
+GROUP_PLANES, INNER_PLANES = 4, 4  # planes whose signs form a task's group, at least, and those told apart within it
 BLOCK = 2048  # vectors of a group compared with another such block at once
 
 
+def tables_and_planes(vectors: int) -> tuple[int, int]:
+    """Hash tables, and planes of each, for so many vectors of one label.
+
+    More vectors take more planes, so that groups stay as large as a block, and
+    these take more tables to miss no more pairs: 25 of 8 planes for up to 30,000
+    vectors, 51 of 13 for a million. Each table sends a vector to one group.
+    """
+    planes = max(GROUP_PLANES, math.ceil(math.log2(max(vectors, 1) / BLOCK))) + INNER_PLANES
+    together = (1 - math.acos(LEAST_COSINE) / math.pi) ** planes
+    return math.ceil(math.log(MISSED) / math.log(1 - together)), planes
+
+
 def _matrix(column) -> np.ndarray:
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     return column.flatten().to_numpy().reshape(len(column), -1)
 
 
-def _signs(batches):
+def _signs(tables: int, planes: int):
     """The bucket of each vector in each table."""
-    for batch in batches:
-        sizes = np.diff(batch.column("embedding").offsets.to_numpy())
-        codes = np.zeros((batch.num_rows, TABLES), dtype=np.int16)
-        for size in np.unique(sizes):
-            rows = np.flatnonzero(sizes == size)
-            planes = np.random.default_rng(7).standard_normal((size, TABLES * PLANES))
-            positive = _matrix(batch.column("embedding").take(pa.array(rows))).astype(np.float64) @ planes > 0
-            codes[rows] = positive.reshape(len(rows), TABLES, PLANES) @ (1 << np.arange(PLANES))
-        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(codes) + 1) * TABLES, pa.int32()), pa.array(codes.ravel()))
-        yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=[*batch.schema.names, "codes"])
+
+    def mapper(batches):
+        for batch in batches:
+            sizes = np.diff(batch.column("embedding").offsets.to_numpy())
+            codes = np.zeros((batch.num_rows, tables), dtype=np.int32)
+            for size in np.unique(sizes):
+                rows = np.flatnonzero(sizes == size)
+                normals = np.random.default_rng(7).standard_normal((size, tables * planes))
+                positive = _matrix(batch.column("embedding").take(pa.array(rows))).astype(np.float64) @ normals > 0
+                codes[rows] = positive.reshape(len(rows), tables, planes) @ (1 << np.arange(planes))
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(codes) + 1) * tables, pa.int32()), pa.array(codes.ravel()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=[*batch.schema.names, "codes"])
+
+    return mapper
 
 
 def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -109,9 +127,12 @@ def similar_vector_groups(embeddings: DataFrame) -> DataFrame:
     classes = rows.where(sound).distinct().groupBy(same).agg(F.min("vec_id").alias("doc"), F.count("*").alias("copies"))
     classes = stored(classes, "vector-classes")
     size = F.size("embedding").alias("size")
-    signed = stored(classes.mapInArrow(_signs, T.StructType([*classes.schema, T.StructField("codes", T.ArrayType(T.ShortType()))])), "vector-signs")
+    largest = classes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    tables, planes = tables_and_planes(largest)
+    with_codes = T.StructType([*classes.schema, T.StructField("codes", T.ArrayType(T.IntegerType()))])
+    signed = stored(classes.mapInArrow(_signs(tables, planes), with_codes), "vector-signs")
     placed = signed.select("*", size, F.posexplode("codes").alias("tbl", "code"))
-    placed = placed.withColumn("signs", F.shiftright("code", PLANES - GROUP_PLANES)).drop("code")
+    placed = placed.withColumn("signs", F.shiftright("code", INNER_PLANES)).drop("code")
     group = ["label", "size", "tbl", "signs"]
     blocks = placed.groupBy(group).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     placed = placed.join(blocks, group).withColumn("block", F.pmod(F.xxhash64("doc"), "blocks").cast("int"))
