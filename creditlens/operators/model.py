@@ -18,20 +18,23 @@ import time
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditlens.functions.columns import col
-from creditlens.operators.metrics import FN_WEIGHT, FP_WEIGHT, confusion_matrix
+from creditlens.operators.metrics import FN_WEIGHT, FP_WEIGHT, confusion_matrix, evaluation_report
 from creditlens.operators.sampling import kfold_assign, smote
+from creditlens.session import shared_dir
 
 FEATURES = "__features"
+VECTOR = "feature_values"
 
 
 def _q(name: str) -> str:
@@ -180,8 +183,6 @@ def build_fold_sets(
     checkpoint folder, which cuts its lineage and keeps it readable after the
     loss of an executor.
     """
-    from creditlens.session import shared_dir
-
     shared_dir(df.sparkSession)
     cols = [id_col, label_col, *feature_cols]
     base = df.select(*[col(c) for c in cols])
@@ -209,6 +210,121 @@ def build_fold_sets(
     return sets
 
 
+# ------------------------------------------------------------ features as one column
+
+
+def feature_vectors(df: DataFrame, feature_cols: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Columns ``keep`` and ``VECTOR``, an array of all features with null for whatever is no finite number."""
+    values = ", ".join(f"CAST({_q(c)} AS DOUBLE)" for c in feature_cols)
+    finite = f"transform(array({values}), v -> IF(isnan(v) OR abs(v) = double('inf'), NULL, v)) AS {VECTOR}"
+    return df.selectExpr(*map(_q, keep), finite)
+
+
+def _filled(rows: DataFrame, medians: Sequence[float]) -> DataFrame:
+    fill = F.lit([float(m) for m in medians])
+    return rows.withColumn(VECTOR, F.transform(VECTOR, lambda v, i: F.coalesce(v, F.get(fill, i))))
+
+
+def _as_vectors(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(VECTOR, array_to_vector(VECTOR))
+
+
+def build_vector_sets(
+    train: DataFrame, test: DataFrame, label_col: str = "TARGET", id_col: str = "SK_ID_CURR", folds: int = 5, seed: int = 42, oversample: bool = True
+) -> tuple[FoldSets, DataFrame, DataFrame]:
+    """Fold sets, whole training set and test set of rows with ``VECTOR``, ready for any number of classifiers.
+
+    Missing features get the median of the training rows of each set, found for
+    all sets in one pass, or 0 where these have no value. Oversampling follows, on
+    training rows only. All sets are checkpointed to the shared folder.
+    """
+    shared_dir(train.sparkSession)
+    assigned = kfold_assign(train.select(id_col, label_col, VECTOR), id_col, folds, seed).checkpoint()
+    long = assigned.select("fold", F.posexplode(VECTOR).alias("place", "value")).where("value is not null")
+    middle = [F.percentile_approx(F.when(F.col("fold") != f, F.col("value")), 0.5).alias(f"m{f}") for f in range(folds)]
+    found = {r.place: r for r in long.groupBy("place").agg(*middle, F.percentile_approx("value", 0.5).alias("m")).collect()}  # a row for each feature
+    width = assigned.agg(F.max(F.size(VECTOR))).first()[0] or 0
+    medians = {k: [(found[i][k] if i in found else None) or 0.0 for i in range(width)] for k in ["m", *[f"m{f}" for f in range(folds)]]}
+    largest_id = max(x.agg(F.max(id_col)).first()[0] or 0 for x in (train, test))
+
+    def ready(rows: DataFrame, name: str) -> DataFrame:
+        rows = _filled(rows.drop("fold"), medians[name])
+        if oversample:
+            rows = smote(rows, id_col, label_col, [VECTOR], seed=seed, largest_id=largest_id).withColumnRenamed("row_id", id_col)
+        return _as_vectors(rows).checkpoint()
+
+    sets = FoldSets(folds, rows=assigned.count())
+    for f in range(folds):
+        sets.train[f] = ready(assigned.where(F.col("fold") != f), f"m{f}")
+        sets.held_out[f] = _as_vectors(_filled(assigned.where(F.col("fold") == f).drop("fold"), medians[f"m{f}"])).checkpoint()
+    return sets, ready(assigned, "m"), _as_vectors(_filled(test, medians["m"])).checkpoint()
+
+
+@dataclass
+class Candidate:
+    """A kind of classifier and the space its parameters are drawn from."""
+
+    name: str
+    estimator: Estimator
+    space: dict
+
+
+def default_candidates(seed: int = 42) -> list[Candidate]:
+    """A linear model, a margin classifier and a forest."""
+    return [
+        Candidate("linear_svc", LinearSVC(maxIter=30), {"regParam": ("loguniform", 1e-3, 10.0)}),
+        Candidate("logistic_regression", LogisticRegression(maxIter=50), default_space()),
+        Candidate("random_forest", RandomForestClassifier(seed=seed), {"numTrees": ("quniform", 10, 40, 5), "maxDepth": ("quniform", 2, 7, 1)}),
+    ]
+
+
+@dataclass
+class Comparison:
+    """One row for each candidate, the trials of all, and the best one's fitted model."""
+
+    report: DataFrame
+    trials: DataFrame
+    best: str
+    model: PipelineModel
+
+
+def compare_classifiers(
+    train: DataFrame,
+    test: DataFrame,
+    candidates: Sequence[Candidate],
+    label_col: str = "TARGET",
+    id_col: str = "SK_ID_CURR",
+    trials: int = 10,
+    folds: int = 5,
+    seed: int = 42,
+) -> Comparison:
+    """Tune every candidate on the same folds, refit it on all training rows and judge it on the same test rows.
+
+    The best candidate is that with the lowest cross-validated cost, on a tie the
+    first by name; test rows play no part in that choice.
+    """
+    spark = train.sparkSession
+    sets, whole, held_back = build_vector_sets(train, test, label_col, id_col, folds, seed)
+    reports, histories, losses, models = [], [], {}, {}
+    for candidate in candidates:
+        history = hyperparameter_search(sets, [VECTOR], candidate.space, label_col, candidate.estimator, trials, seed)
+        won = history.where("best").first()
+        losses[candidate.name] = won["loss"]
+        model = fit_classifier(whole, [VECTOR], label_col, candidate.estimator, json.loads(won["params"]))
+        scored = score_rows(model, held_back, keep=[label_col]).withColumnRenamed(label_col, "label").checkpoint()
+        row = evaluation_report(scored).select("tn", "fp", "fn", "tp", "cost_per_row", "f1", "auc", "average_precision").first()
+        reports.append((candidate.name, won["params"], won["loss"], *row))
+        histories.append(history.withColumn("classifier", F.lit(candidate.name)))
+        models[candidate.name] = model
+    best = min(losses, key=lambda name: (losses[name], name))
+    schema = (
+        "classifier string, best_params string, loss double, tn bigint, fp bigint, fn bigint, tp bigint, "
+        "cost_per_row double, f1 double, auc double, average_precision double, best boolean"
+    )
+    report = spark.createDataFrame([(*r, r[0] == best) for r in reports], schema)
+    return Comparison(report, reduce(DataFrame.unionByName, histories), best, models[best])
+
+
 def cross_validated_cost(
     sets: FoldSets,
     feature_cols: Sequence[str],

@@ -24,6 +24,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from creditlens.functions.columns import col
@@ -62,6 +63,17 @@ def dense_index(df: DataFrame, order_col: str) -> DataFrame:
 # ------------------------------------------------------------ neighbours
 
 
+def _matrix(columns: pd.DataFrame) -> np.ndarray:
+    """The features as numbers, whether they come as one column each or as one column of arrays."""
+    if columns.shape[1] == 1 and columns.iloc[:, 0].dtype == object:
+        return np.stack(columns.iloc[:, 0].to_numpy()).astype(float)
+    return columns.to_numpy(dtype=float)
+
+
+def _number_type(df: DataFrame, name: str) -> str:
+    return "ARRAY<DOUBLE>" if isinstance(df.schema[name].dataType, T.ArrayType) else "DOUBLE"
+
+
 def _local_top(names: list[str], k: int):
     """Per (query block, reference block) group: each query row's k best references."""
 
@@ -70,8 +82,7 @@ def _local_top(names: list[str], k: int):
         r = pdf[pdf["role"] == 1]
         out_q, out_r, out_d = [], [], []
         if not q.empty and not r.empty:
-            qx = q[names].to_numpy(dtype=float)
-            rx = r[names].to_numpy(dtype=float)
+            qx, rx = _matrix(q[names]), _matrix(r[names])
             qid = q["id"].to_numpy(dtype=np.int64)
             rid = r["id"].to_numpy(dtype=np.int64)
             # References in id order, so a stable sort breaks distance ties by smaller id.
@@ -119,7 +130,7 @@ def nearest_neighbours(
     names = [f"f{i}" for i in range(len(feats))]
     # Wide projections are SQL strings: one call however many features there are.
     base = points.withColumn("__grp", col(group_col) if group_col else F.lit(0)).selectExpr(
-        f"CAST({_q(id_col)} AS BIGINT) AS id", *[f"CAST({_q(c)} AS DOUBLE) AS {n}" for c, n in zip(feats, names)], "__grp AS grp"
+        f"CAST({_q(id_col)} AS BIGINT) AS id", *[f"CAST({_q(c)} AS {_number_type(points, c)}) AS {n}" for c, n in zip(feats, names)], "__grp AS grp"
     )
     asking = base if query_ids is None else base.join(query_ids.select(F.col(query_ids.columns[0]).alias("id")), "id", "left_semi")
 
@@ -200,11 +211,20 @@ def smote(
     """All input rows plus synthetic minority rows until both classes are equal in size.
 
     Output: row_id, synthetic, parent_id, neighbour_id, label, features (double).
+    Many features are best given as one column of arrays, which keeps plans short.
     New row ids start above the largest input id, or above ``largest_id`` where
     other rows, such as a held-out fold, have ids of their own. Fewer than k + 1
     minority rows is an error.
     """
     feats = list(feature_cols)
+    kinds = {c: _number_type(df, c) for c in feats}
+
+    def between(c: str) -> str:
+        x, y = _q("x_" + c), _q("y_" + c)
+        if kinds[c] == "DOUBLE":
+            return f"{x} + u * ({y} - {x}) AS {_q(c)}"
+        return f"zip_with({x}, {y}, (a, b) -> a + u * (b - a)) AS {_q(c)}"
+
     counts = df.groupBy(col(label_col).alias("y")).count().collect()
     by_class = {r["y"]: r["count"] for r in counts}
     m = int(by_class.get(minority, 0))
@@ -217,7 +237,7 @@ def smote(
         "CAST(NULL AS BIGINT) AS parent_id",
         "CAST(NULL AS BIGINT) AS neighbour_id",
         f"CAST({_q(label_col)} AS INT) AS {_q(label_col)}",
-        *[f"CAST({_q(c)} AS DOUBLE) AS {_q(c)}" for c in feats],
+        *[f"CAST({_q(c)} AS {kinds[c]}) AS {_q(c)}" for c in feats],
     )
     new_rows = majority - m
     if new_rows <= 0:
@@ -226,7 +246,7 @@ def smote(
     # The minority rows feed the index, the neighbour search and the interpolation:
     # checkpoint them once to the shared folder instead of recomputing each time.
     pts = df.where(col(label_col) == minority).selectExpr(
-        f"CAST({_q(id_col)} AS BIGINT) AS pid", *[f"CAST({_q(c)} AS DOUBLE) AS {_q(c)}" for c in feats]
+        f"CAST({_q(id_col)} AS BIGINT) AS pid", *[f"CAST({_q(c)} AS {kinds[c]}) AS {_q(c)}" for c in feats]
     )
     context, folder = df.sparkSession.sparkContext, shared_dir(df.sparkSession)
     if not context.getCheckpointDir():
@@ -256,6 +276,6 @@ def smote(
         "pid AS parent_id",
         "nid AS neighbour_id",
         f"CAST({int(minority)} AS INT) AS {_q(label_col)}",
-        *[f"{_q('x_' + c)} + u * ({_q('y_' + c)} - {_q('x_' + c)}) AS {_q(c)}" for c in feats],
+        *map(between, feats),
     )
     return originals.unionByName(synthetic)

@@ -165,6 +165,24 @@ def tune(spark: SparkSession, data_dir: str, estimator=None, space=None, oversam
     return ml.TuningResult(model, best, trials, report)
 
 
+def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kind of classifier costs the business least on the client features, all tuned under equal conditions.
+
+    Keeps the best one's fitted model and the trials of all.
+    """
+    matrix = feature_table(spark, data_dir)
+    feats = [f.name for f in matrix.schema.fields if f.name not in (ID, LABEL) and not is_string(f)]
+    rows = ml.feature_vectors(matrix.where(col(LABEL).isin(0, 1)), feats, [ID, LABEL])
+    split = sampling.holdout_split(rows, ID, 0.2, HOLDOUT_SEED)
+    train, test = (split.where(F.col("split") == part).drop("split") for part in ("train", "test"))
+    found = ml.compare_classifiers(train, test, ml.default_candidates(SEED), LABEL, ID, TRIALS, FOLDS, SEED)
+    version = store.new_version(job_dir(spark, "models", "compared"))
+    found.trials.coalesce(1).write.parquet(f"{version}/trials")
+    found.model.write().save(f"{version}/model")
+    found.report.coalesce(1).write.parquet(f"{version}/report")
+    return spark.read.parquet(f"{version}/report")
+
+
 def tuned_model_root(spark: SparkSession, data_dir: str) -> str:
     return job_dir(spark, "models", "tuned", hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12])
 
