@@ -35,6 +35,7 @@ from creditlens.session import shared_dir
 
 FEATURES = "__features"
 VECTOR = "feature_values"
+TRIALS_AT_ONCE = 3  # whose jobs share the cluster
 
 
 def _q(name: str) -> str:
@@ -114,40 +115,6 @@ def score_rows(model: PipelineModel, df: DataFrame, keep: Sequence[str] = ("SK_I
     )
 
 
-# ------------------------------------------------------------ cleaning
-
-
-def infinite_to_null(df: DataFrame, feature_cols: Sequence[str]) -> DataFrame:
-    """Infinite and NaN feature values become NULL, so an imputer can fill them."""
-    wanted = set(feature_cols)
-
-    def fixed(c: str) -> str:
-        v = f"CAST({_q(c)} AS DOUBLE)"
-        return f"CASE WHEN isnan({v}) OR abs({v}) = double('inf') THEN NULL ELSE {v} END AS {_q(c)}"
-
-    # One SQL projection: a single call however wide the feature table is.
-    return df.selectExpr(*[fixed(c) if c in wanted else _q(c) for c in df.columns])
-
-
-def fit_cleaner(train: DataFrame, feature_cols: Sequence[str]) -> tuple[PipelineModel, list[str]]:
-    """Median imputation fitted on training rows; columns with no value there are dropped.
-
-    Returns the fitted imputer and the kept feature names; apply it after
-    :func:`infinite_to_null`.
-    """
-    from pyspark.ml.feature import Imputer
-
-    counts = train.selectExpr(*[f"count({_q(c)}) AS n{i}" for i, c in enumerate(feature_cols)]).first()
-    kept = [c for i, c in enumerate(feature_cols) if counts[f"n{i}"] > 0]
-    imputer = Imputer(inputCols=kept, outputCols=kept, strategy="median")
-    return Pipeline(stages=[imputer]).fit(train), kept
-
-
-def with_cleaner(cleaner: PipelineModel, model: PipelineModel) -> PipelineModel:
-    """One model that imputes, assembles and classifies."""
-    return PipelineModel(stages=[*cleaner.stages, *model.stages])
-
-
 # ------------------------------------------------------------ cross-validation
 
 
@@ -173,40 +140,26 @@ def build_fold_sets(
     folds: int = 5,
     seed: int = 42,
     oversample: bool = True,
-    impute: bool = False,
 ) -> FoldSets:
     """Assign folds and build each fold's training set once (oversampling its training part only).
 
-    With ``impute``, each fold's training part gets its own median imputer
-    (applied to the training and held-out parts) before oversampling, so no
-    held-out value leaks into training. Each set is checkpointed to the shared
-    checkpoint folder, which cuts its lineage and keeps it readable after the
-    loss of an executor.
+    Each training set is checkpointed to the shared checkpoint folder, which cuts
+    its lineage and keeps it readable after the loss of an executor. Wide tables
+    with missing values are for :func:`build_vector_sets`.
     """
     shared_dir(df.sparkSession)
     cols = [id_col, label_col, *feature_cols]
     base = df.select(*[col(c) for c in cols])
-    if impute:
-        base = infinite_to_null(base, feature_cols)
     assigned = kfold_assign(base, id_col, folds, seed).checkpoint()
     sets = FoldSets(folds, rows=assigned.count())
     largest_id = assigned.agg(F.max(F.col(id_col))).first()[0]
     for f in range(folds):
         part = assigned.where(F.col("fold") != f).drop("fold")
         held = assigned.where(F.col("fold") == f).drop("fold")
-        if impute:
-            cleaner, kept = fit_cleaner(part, feature_cols)
-            part = cleaner.transform(part)
-            held = cleaner.transform(held)
-            dropped = [c for c in feature_cols if c not in kept]
-            part = part.fillna(0.0, subset=dropped) if dropped else part
-            held = held.fillna(0.0, subset=dropped) if dropped else held
-            # SMOTE reads its input several times; cut the imputer's lineage once.
-            part = part.checkpoint() if oversample else part
         if oversample:
             part = smote(part, id_col, label_col, feature_cols, seed=seed, largest_id=largest_id).withColumnRenamed("row_id", id_col)
         sets.train[f] = part.checkpoint()
-        sets.held_out[f] = held.checkpoint() if impute else held
+        sets.held_out[f] = held
     return sets
 
 
@@ -220,18 +173,26 @@ def feature_vectors(df: DataFrame, feature_cols: Sequence[str], keep: Sequence[s
     return df.selectExpr(*map(_q, keep), finite)
 
 
-def _filled(rows: DataFrame, medians: Sequence[float]) -> DataFrame:
+def filled_vectors(rows: DataFrame, medians: Sequence[float], as_vector: bool = True) -> DataFrame:
+    """``rows`` with ``VECTOR`` complete, as a classifier takes it or still as an array."""
     fill = F.lit([float(m) for m in medians])
-    return rows.withColumn(VECTOR, F.transform(VECTOR, lambda v, i: F.coalesce(v, F.get(fill, i))))
+    values = F.transform(VECTOR, lambda v, i: F.coalesce(v, F.get(fill, i)))
+    return rows.withColumn(VECTOR, array_to_vector(values) if as_vector else values)
 
 
-def _as_vectors(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(VECTOR, array_to_vector(VECTOR))
+@dataclass
+class VectorSets:
+    """Fold sets, the whole training set and the test set, with what their missing features were filled with."""
+
+    folds: FoldSets
+    train: DataFrame
+    test: DataFrame
+    medians: list[float]
 
 
 def build_vector_sets(
     train: DataFrame, test: DataFrame, label_col: str = "TARGET", id_col: str = "SK_ID_CURR", folds: int = 5, seed: int = 42, oversample: bool = True
-) -> tuple[FoldSets, DataFrame, DataFrame]:
+) -> VectorSets:
     """Fold sets, whole training set and test set of rows with ``VECTOR``, ready for any number of classifiers.
 
     Missing features get the median of the training rows of each set, found for
@@ -248,16 +209,17 @@ def build_vector_sets(
     largest_id = max(x.agg(F.max(id_col)).first()[0] or 0 for x in (train, test))
 
     def ready(rows: DataFrame, name: str) -> DataFrame:
-        rows = _filled(rows.drop("fold"), medians[name])
+        rows = filled_vectors(rows.drop("fold"), medians[name], as_vector=not oversample)
         if oversample:
             rows = smote(rows, id_col, label_col, [VECTOR], seed=seed, largest_id=largest_id).withColumnRenamed("row_id", id_col)
-        return _as_vectors(rows).checkpoint()
+            rows = rows.withColumn(VECTOR, array_to_vector(VECTOR))
+        return rows.checkpoint()
 
     sets = FoldSets(folds, rows=assigned.count())
     for f in range(folds):
         sets.train[f] = ready(assigned.where(F.col("fold") != f), f"m{f}")
-        sets.held_out[f] = _as_vectors(_filled(assigned.where(F.col("fold") == f).drop("fold"), medians[f"m{f}"])).checkpoint()
-    return sets, ready(assigned, "m"), _as_vectors(_filled(test, medians["m"])).checkpoint()
+        sets.held_out[f] = filled_vectors(assigned.where(F.col("fold") == f).drop("fold"), medians[f"m{f}"]).checkpoint()
+    return VectorSets(sets, ready(assigned, "m"), filled_vectors(test, medians["m"]).checkpoint(), medians["m"])
 
 
 @dataclass
@@ -304,14 +266,14 @@ def compare_classifiers(
     first by name; test rows play no part in that choice.
     """
     spark = train.sparkSession
-    sets, whole, held_back = build_vector_sets(train, test, label_col, id_col, folds, seed)
+    sets = build_vector_sets(train, test, label_col, id_col, folds, seed)
     reports, histories, losses, models = [], [], {}, {}
     for candidate in candidates:
-        history = hyperparameter_search(sets, [VECTOR], candidate.space, label_col, candidate.estimator, trials, seed)
+        history = hyperparameter_search(sets.folds, [VECTOR], candidate.space, label_col, candidate.estimator, trials, seed)
         won = history.where("best").first()
         losses[candidate.name] = won["loss"]
-        model = fit_classifier(whole, [VECTOR], label_col, candidate.estimator, json.loads(won["params"]))
-        scored = score_rows(model, held_back, keep=[label_col]).withColumnRenamed(label_col, "label").checkpoint()
+        model = fit_classifier(sets.train, [VECTOR], label_col, candidate.estimator, json.loads(won["params"]))
+        scored = score_rows(model, sets.test, keep=[label_col]).withColumnRenamed(label_col, "label").checkpoint()
         row = evaluation_report(scored).select("tn", "fp", "fn", "tp", "cost_per_row", "f1", "auc", "average_precision").first()
         reports.append((candidate.name, won["params"], won["loss"], *row))
         histories.append(history.withColumn("classifier", F.lit(candidate.name)))
@@ -402,10 +364,14 @@ def hyperparameter_search(
 ) -> DataFrame:
     """One row per trial: params as JSON and cross-validated loss; best = lowest loss, ties to the earlier trial."""
     spark = next(iter(sets.held_out.values())).sparkSession
-    rows = []
-    for t, point in enumerate(draw_params(space, trials, seed), start=1):
-        cv = cross_validated_cost(sets, feature_cols, label_col, estimator, point)
-        rows.append((t, json.dumps(point, sort_keys=True), float(cv.first()["loss"])))
+    points = draw_params(space, trials, seed)
+
+    def loss(point: dict) -> float:
+        return float(cross_validated_cost(sets, feature_cols, label_col, estimator, point).first()["loss"])
+
+    with ThreadPoolExecutor(max_workers=TRIALS_AT_ONCE) as pool:
+        losses = list(pool.map(loss, points))
+    rows = [(t, json.dumps(point, sort_keys=True), cost) for t, (point, cost) in enumerate(zip(points, losses, strict=True), start=1)]
     best = min(rows, key=lambda r: (r[2], r[0]))[0]
     return spark.createDataFrame(
         [(t, p, loss, t == best) for t, p, loss in rows], "trial int, params string, loss double, best boolean"
@@ -415,6 +381,7 @@ def hyperparameter_search(
 @dataclass
 class TuningResult:
     model: PipelineModel
+    medians: list[tuple[str, float]]
     best_params: dict
     trials: DataFrame
     report: DataFrame

@@ -117,52 +117,41 @@ def hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------- tuning on the feature table
 
 
-def training_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    """Labelled rows of the client feature table, infinities as NULL, with the split column."""
+def _split_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Training and test rows of the labelled clients with all features in one column, and the features' names."""
     matrix = feature_table(spark, data_dir)
     feats = [f.name for f in matrix.schema.fields if f.name not in (ID, LABEL) and not is_string(f)]
-    rows = matrix.where(col(LABEL).isin(0, 1)).select(col(ID), col(LABEL).cast("int").alias(LABEL), *[col(c) for c in feats])
-    rows = ml.infinite_to_null(rows, feats)
-    return sampling.holdout_split(rows, ID, 0.2, HOLDOUT_SEED), feats
+    rows = ml.feature_vectors(matrix.where(col(LABEL).isin(0, 1)), feats, [ID, LABEL])
+    split = sampling.holdout_split(rows, ID, 0.2, HOLDOUT_SEED)
+    train, test = (split.where(F.col("split") == part).drop("split") for part in ("train", "test"))
+    return train, test, feats
 
 
 def tune(spark: SparkSession, data_dir: str, estimator=None, space=None, oversample: bool = True) -> ml.TuningResult:
     """Search on the training split, refit on all training rows, score the test split.
 
-    Imputation is fitted on each training part (per fold, then on all
-    training rows for the refit) before oversampling; the saved model
-    imputes, assembles and classifies.
+    Missing features are filled from each training part (per fold, then all
+    training rows for the refit) before oversampling.
     """
-    table, feats = training_table(spark, data_dir)
-    train = table.where(F.col("split") == "train").drop("split")
-    test = table.where(F.col("split") == "test").drop("split")
+    train, test, feats = _split_vectors(spark, data_dir)
     space = space or ml.default_space()
     start = time.perf_counter()
-    sets = ml.build_fold_sets(train, feats, LABEL, ID, FOLDS, SEED, oversample=oversample, impute=True)
-    trials = ml.hyperparameter_search(sets, feats, space, LABEL, estimator, TRIALS, SEED)
+    sets = ml.build_vector_sets(train, test, LABEL, ID, FOLDS, SEED, oversample)
+    trials = ml.hyperparameter_search(sets.folds, [ml.VECTOR], space, LABEL, estimator, TRIALS, SEED)
     training_seconds = time.perf_counter() - start
     best = json.loads(trials.where("best").first()["params"])
-    cleaner, kept = ml.fit_cleaner(train, feats)
-    clean_train = cleaner.transform(train)
-    dropped = [c for c in feats if c not in kept]
-    fill = {c: 0.0 for c in dropped}
-    clean_train = clean_train.fillna(fill) if fill else clean_train
-    fitted = ml.fit_classifier(clean_train, feats, LABEL, estimator, best, oversample=oversample, seed=SEED)
-    model = ml.with_cleaner(cleaner, fitted)
-    test_input = test.fillna(fill) if fill else test
+    model = ml.fit_classifier(sets.train, [ml.VECTOR], LABEL, estimator, best)
     start = time.perf_counter()
-    scored = ml.score_rows(model, test_input, keep=[ID, LABEL]).withColumnRenamed(LABEL, "label").checkpoint()
+    scored = ml.score_rows(model, sets.test, keep=[ID, LABEL]).withColumnRenamed(LABEL, "label").checkpoint()
     predict_seconds = time.perf_counter() - start
-    n_train = train.count()
-    report = metrics.evaluation_report(scored, training_rows=n_train).select(
+    report = metrics.evaluation_report(scored, training_rows=sets.folds.rows).select(
         F.lit(json.dumps(best, sort_keys=True)).alias("best_params"),
         F.lit(training_seconds).alias("training_seconds"),
         F.lit(predict_seconds).alias("predict_seconds"),
         "cost", "cost_per_row", "tn", "fp", "fn", "tp", "f1", "accuracy", "precision", "recall", "auc",
         "average_precision",
     )
-    sets.unpersist()
-    return ml.TuningResult(model, best, trials, report)
+    return ml.TuningResult(model, list(zip(feats, sets.medians, strict=True)), best, trials, report)
 
 
 def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,11 +159,7 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Keeps the best one's fitted model and the trials of all.
     """
-    matrix = feature_table(spark, data_dir)
-    feats = [f.name for f in matrix.schema.fields if f.name not in (ID, LABEL) and not is_string(f)]
-    rows = ml.feature_vectors(matrix.where(col(LABEL).isin(0, 1)), feats, [ID, LABEL])
-    split = sampling.holdout_split(rows, ID, 0.2, HOLDOUT_SEED)
-    train, test = (split.where(F.col("split") == part).drop("split") for part in ("train", "test"))
+    train, test, _ = _split_vectors(spark, data_dir)
     found = ml.compare_classifiers(train, test, ml.default_candidates(SEED), LABEL, ID, TRIALS, FOLDS, SEED)
     version = store.new_version(job_dir(spark, "models", "compared"))
     found.trials.coalesce(1).write.parquet(f"{version}/trials")
@@ -193,46 +178,36 @@ def tune_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     version = store.new_version(tuned_model_root(spark, data_dir))
     result.trials.coalesce(1).write.parquet(f"{version}/trials")
     result.model.write().save(f"{version}/model")
+    medians = [(i, name, median) for i, (name, median) in enumerate(result.medians)]
+    spark.createDataFrame(medians, "place int, feature string, median double").coalesce(1).write.parquet(f"{version}/features")
     result.report.coalesce(1).write.parquet(f"{version}/report")
     return spark.read.parquet(f"{version}/report")
 
 
-def _tuned_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+def _tuned_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, list[str], list[float]]:
+    """The tuned model, the features it takes and what stands for each where it is missing."""
     root = tuned_model_root(spark, data_dir)
     version = store.current_version(spark, root, marker=f"report/{store.SUCCESS}")
     if version is None:
         tune_and_evaluate(spark, data_dir)
         version = store.current_version(spark, root, marker=f"report/{store.SUCCESS}")
-    return PipelineModel.load(f"{version}/model")
+    features = sorted(map(tuple, spark.read.parquet(f"{version}/features").collect()))  # a row for each feature
+    return PipelineModel.load(f"{version}/model"), [name for _, name, _ in features], [median for *_, median in features]
 
 
 def score_new_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score clients awaiting a decision with the tuned model; list those it cannot take.
 
-    A client is not scored when one of its features is NULL, NaN or infinite
-    and the model has no imputed value for it; such clients go to the
-    'unscored' table with the reason. Both tables are published together.
+    Missing features get the training rows' medians. A client of whom no feature
+    is known goes to the 'unscored' table with the reason. Both tables are
+    published together.
     """
-    model = _tuned_model(spark, data_dir)
-    matrix = feature_table(spark, data_dir)
-    feats = [f.name for f in matrix.schema.fields if f.name not in (ID, LABEL) and not is_string(f)]
-    pending = matrix.where(col(LABEL).isNull()).select(col(ID), *[col(c) for c in feats])
-    imputed = set()
-    for stage in model.stages:
-        if hasattr(stage, "getInputCols") and type(stage).__name__ == "ImputerModel":
-            imputed.update(stage.getInputCols())
-    pending = ml.infinite_to_null(pending, feats)
-    if imputed:
-        # Features without an imputed value were empty in training, where the model saw 0 for them.
-        pending = pending.fillna(dict.fromkeys(set(feats) - imputed, 0.0)) if set(feats) - imputed else pending
-    needed = [] if imputed else feats
-    usable = complete_rows(pending, needed) if needed else pending
-    unusable = pending.join(usable.select(ID), ID, "left_anti").select(
-        ID, F.lit("missing or infinite feature without an imputed value").alias("reason")
-    )
-    scored = ml.score_rows(model, usable, keep=[ID])
+    model, feats, medians = _tuned_model(spark, data_dir)
+    pending = ml.feature_vectors(feature_table(spark, data_dir).where(col(LABEL).isNull()), feats, [ID])
+    known = F.exists(ml.VECTOR, lambda v: v.isNotNull())
     version = store.new_version(job_dir(spark, "scores"))
-    unusable.write.parquet(f"{version}/unscored")
+    pending.where(~known).select(ID, F.lit("no feature has a value").alias("reason")).write.parquet(f"{version}/unscored")
+    scored = ml.score_rows(model, ml.filled_vectors(pending.where(known), medians), keep=[ID])
     scored.select(ID, "score", "prediction").write.parquet(f"{version}/scores")
     return spark.read.parquet(f"{version}/scores")
 
