@@ -35,6 +35,7 @@ from creditlens.session import shared_dir
 
 FEATURES = "__features"
 VECTOR = "feature_values"
+PART_BYTES = 32 << 20
 TRIALS_AT_ONCE = 3  # whose jobs share the cluster
 
 
@@ -213,9 +214,11 @@ def build_vector_sets(
         if oversample:
             rows = smote(rows, id_col, label_col, [VECTOR], seed=seed, largest_id=largest_id).withColumnRenamed("row_id", id_col)
             rows = rows.withColumn(VECTOR, array_to_vector(VECTOR))
-        return rows.checkpoint()
+        return rows.checkpoint().coalesce(parts)
 
     sets = FoldSets(folds, rows=assigned.count())
+    # A fit passes over its rows many times, so small sets should not lie in many pieces.
+    parts = 2 * sets.rows * width * 8 // PART_BYTES + 1
     for f in range(folds):
         sets.train[f] = ready(assigned.where(F.col("fold") != f), f"m{f}")
         sets.held_out[f] = filled_vectors(assigned.where(F.col("fold") == f).drop("fold"), medians[f"m{f}"]).checkpoint()
