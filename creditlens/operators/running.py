@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditlens.session import shared_dir
+
 RANGE_ROWS = 1_000_000
 
 
@@ -25,8 +27,13 @@ def running_totals(df: DataFrame, order: str, sums: Sequence[str], keys: Sequenc
     """
     df = df.withColumn("__all", F.lit(0))
     keys = ["__all", *keys]
+    shared_dir(df.sparkSession)
+    df = df.checkpoint()  # read several times below
     largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
     ranges = largest // range_rows + 1
+    if ranges == 1:
+        whole = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        return df.withColumns({f"{c}_so_far": F.sum(c).over(whole) for c in sums}).drop("__all")
     shares = F.array(*[F.lit(i / ranges) for i in range(ranges)])
     cuts = df.groupBy(*keys).agg(F.percentile_approx(order, shares, 100 * ranges).alias("__cuts"))
     cuts = df.sparkSession.createDataFrame(cuts.collect(), cuts.schema)
@@ -47,8 +54,8 @@ def exact_quantiles(long: DataFrame, keys: Sequence[str], shares: Sequence[float
     is interpolated linearly, at position share * (n - 1).
     """
     counted = long.groupBy(*keys, "value").agg(F.count("*").alias("rows"))
-    sizes = long.groupBy(*keys).agg(F.count("*").alias("n"))
-    placed = running_totals(counted, "value", ["rows"], keys, range_rows).join(F.broadcast(sizes), list(keys))
+    placed = running_totals(counted, "value", ["rows"], keys, range_rows)
+    placed = placed.join(F.broadcast(placed.groupBy(*keys).agg(F.max("rows_so_far").alias("n"))), list(keys))
     ends = []
     for i, share in enumerate(shares):
         position = (F.col("n") - 1) * F.lit(share)
