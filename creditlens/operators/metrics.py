@@ -116,7 +116,7 @@ def cheapest_threshold(scored: DataFrame, label: str = "label", score: str = "sc
         (F.col("all_neg") - fp).alias("tn"), fp.alias("fp"), (F.col("all_pos") - tp).alias("fn"), tp.alias("tp"),
         ((misses * (F.col("all_pos") - tp) + alarms * fp) / (10 * rows)).alias("cost_per_row"),
         (F.col("at_half") / (10 * rows)).alias("cost_per_row_at_half"),
-    )
+    )
 
 
 def ranking_areas(table: DataFrame) -> DataFrame:

@@ -146,6 +146,6 @@ def column_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
                     (F.lit(None).cast("double") if total is None else F.coalesce(total, F.lit(0.0))).alias("total"),
                     (F.lit(None).cast("long") if characters is None else F.coalesce(characters, F.lit(0))).cast("long").alias("characters"),
                 )
-            )
+            )
         out.append(df.agg(F.array(*found).alias("columns")).select(F.inline("columns")))
     return reduce(DataFrame.union, out)

@@ -123,7 +123,7 @@ def test_shifts_equal_comparing_every_value(spark):
         "shifted": rng.standard_normal(900) + first, "ties": rng.integers(0, 5, 900), "noise": 0.1 + rng.integers(0, 2, 900) * 1e-14 * first,
         "infinite": np.where(rng.random(900) < 0.2, np.inf, np.where(first, -np.inf, rng.standard_normal(900))),
         "holes": np.where(first & (rng.random(900) < 0.5), np.nan, rng.standard_normal(900)), "one group": np.where(first, 1.0, np.nan), "tiny": rng.random(900) * 1e-7,
-    }
+    }
     text = [None if x < 0.1 else " a" if x < 0.4 else "a" if x < 0.5 + 0.3 * f else "A" for x, f in zip(rng.random(900), first, strict=True)]
     rows = [(bool(f), t, *map(float, v)) for f, t, *v in zip(first, text, *numbers.values(), strict=True)]
     table = spark.createDataFrame(rows, "g boolean, text string, " + ", ".join(f"`{c}` double" for c in numbers))
