@@ -54,7 +54,7 @@ TEXTS = [
     "has the mark ▁ itself",
     "emoji 👩‍👩‍👧 \x00 \x7f\x01 control",
     "\n", " ", "a", "words " * 3000, "x" * 20000, "", None, "{\r\n  return;\r\n}\r\n", "12345 6789 0.5",
-]
+]
 
 
 def test_equals_the_tokenizers_on_whole_texts(spark, paths, monkeypatch):
