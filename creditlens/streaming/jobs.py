@@ -10,9 +10,10 @@ not written twice.
 
 Statistics that streaming aggregation cannot compute incrementally are kept
 in an equivalent form: distinct counts as sets (``size(collect_set)``), and
-category shares as a second running count per (key, column, value), turned
-into share or indicator columns for every value seen so far when the table is
-read.
+category shares as running counts per (key, column, value), turned into share or
+indicator columns for every value seen so far when the table is read. Counts and
+statistics are groups of one aggregate with one checkpoint, so they always cover the
+same files, wherever a job stops.
 """
 
 from __future__ import annotations
@@ -62,23 +63,29 @@ def run_to_changelog(df: DataFrame, sink_root: str, checkpoint: str, mode: str =
     query.awaitTermination()
 
 
-def level_counts(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Running count per (key, column_name, value) of the string columns; NULL is the 'nan' level."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), col(c).cast("string").alias("value")) for c in columns])
-    return (
-        df.where(col(key).isNotNull())
-        .select(col(key).alias(key), F.explode(pairs).alias("p"))
-        .select(key, "p.column_name", F.coalesce(F.col("p.value"), F.lit(NAN_LEVEL)).alias("value"))
-        .groupBy(key, "column_name", "value")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
-
+def current_stats(source: DataFrame, key: str, columns: Sequence[str], stats: Sequence[Column], count: str, root: str) -> tuple[DataFrame, DataFrame]:
+    """Take in what has arrived; return each key's ``stats`` and number of rows, and its rows by value of ``columns``.
 
-def _levels(counts: DataFrame | None) -> list[tuple[str, str]]:
-    """Observed (column, value) pairs, sorted as the batch encoder sorts them ('nan' last)."""
-    if counts is None:
-        return []
+    The second table is ``key, column_name, value, count``; NULL is the 'nan' level.
+    Each row belongs to one group for its key as a whole, with no column name, and to
+    one for each of its values.
+    """
+    pairs = [(F.lit(None), F.lit(None))] + [(F.lit(c), F.coalesce(col(c).cast("string"), F.lit(NAN_LEVEL))) for c in columns]
+    groups = F.array(*[F.struct(c.cast("string").alias("column_name"), v.cast("string").alias("value")) for c, v in pairs])
+    rows = source.where(col(key).isNotNull()).withColumn("__group", F.explode(groups))
+    whole = F.col("__group.column_name").isNull()
+    measures = [F.when(whole, col(c)).alias(c) for c in source.columns if c != key and c not in columns]
+    grouped = rows.select(key, "__group.*", *measures).groupBy(key, "column_name", "value")
+    run_to_changelog(grouped.agg(*stats, F.count(F.lit(1)).alias(count)), f"{root}/current", f"{root}/checkpoint_current")
+    newest = changelog.latest(source.sparkSession, f"{root}/current", [key, "column_name", "value"])
+    by_value = newest.where("column_name IS NOT NULL").select(key, "column_name", "value", F.col(count).alias("count"))
+    return newest.where("column_name IS NULL").drop("column_name", "value"), by_value
+
+
+def _levels(counts: DataFrame, columns: Sequence[str]) -> list[tuple[str, str]]:
+    """Observed (column, value) pairs and each column's 'nan', sorted as the batch encoder sorts them ('nan' last)."""
     pairs = {(r[0], r[1]) for r in counts.select("column_name", "value").distinct().collect()}
+    pairs |= {(c, NAN_LEVEL) for c in columns}
     return sorted(pairs, key=lambda cv: (cv[0], cv[1] == NAN_LEVEL, cv[1]))
 
 
@@ -95,10 +102,8 @@ def _level_columns(counts: DataFrame, key: str, levels, column_order: Sequence[s
     return counts.groupBy(key).agg(*aggs), [f"{c}_{v}" for c, v in ordered]
 
 
-def _shares(numeric: DataFrame, counts: DataFrame | None, key: str, n_col: str, prefix: str, strings: Sequence[str]) -> DataFrame:
-    levels = _levels(counts)
-    if not levels:
-        return numeric
+def _shares(numeric: DataFrame, counts: DataFrame, key: str, n_col: str, prefix: str, strings: Sequence[str]) -> DataFrame:
+    levels = _levels(counts, strings)
     wide, names = _level_columns(counts, key, levels, strings)
     joined = numeric.join(wide, key, "left")
     n = F.col(n_col)
@@ -134,14 +139,8 @@ def pos_cash_features_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _root(spark, "pos_cash_features", data_dir)
     src = clean_nan(file_stream(spark, data_dir, "pos_cash_balance"))
     strings = string_columns(src)
-    numeric = src.where(col(KEY).isNotNull()).groupBy(KEY).agg(
-        *stat_columns(src, fx.POS_CASH_SPEC, "POS_", as_double=True),
-        F.count(F.lit(1)).alias("POS_COUNT"),
-    )
-    run_to_changelog(numeric, f"{root}/features", f"{root}/checkpoint")
-    run_to_changelog(level_counts(src, KEY, strings), f"{root}/levels", f"{root}/checkpoint_levels")
-    table = changelog.latest(spark, f"{root}/features", [KEY])
-    counts = changelog.latest(spark, f"{root}/levels", [KEY, "column_name", "value"])
+    stats = stat_columns(src, fx.POS_CASH_SPEC, "POS_", as_double=True)
+    table, counts = current_stats(src, KEY, strings, stats, "POS_COUNT", root)
     out = _shares(table, counts, KEY, "POS_COUNT", "POS_", strings)
     share_cols = [c for c in out.columns if c not in table.columns]
     return out.select(KEY, *[c for c in table.columns if c not in (KEY, "POS_COUNT")], *share_cols, "POS_COUNT")
@@ -168,17 +167,8 @@ def credit_card_features_stream(spark: SparkSession, data_dir: str) -> DataFrame
     strings = string_columns(src)
     measures = numeric_columns(src, [KEY, "SK_ID_PREV"])
     spec = {c: fx.CARD_FUNCTIONS for c in measures}
-    numeric = src.where(col(KEY).isNotNull()).groupBy(KEY).agg(
-        *stat_columns(src, spec, "CC_", as_double=True),
-        F.count(F.lit(1)).alias("CC_COUNT"),
-    )
-    run_to_changelog(numeric, f"{root}/features", f"{root}/checkpoint")
-    run_to_changelog(level_counts(src, KEY, strings), f"{root}/levels", f"{root}/checkpoint_levels")
-    table = changelog.latest(spark, f"{root}/features", [KEY])
-    counts = changelog.latest(spark, f"{root}/levels", [KEY, "column_name", "value"])
-    levels = _levels(counts)
-    if not levels:
-        return table
+    table, counts = current_stats(src, KEY, strings, stat_columns(src, spec, "CC_", as_double=True), "CC_COUNT", root)
+    levels = _levels(counts, strings)
     wide, names = _level_columns(counts, KEY, levels, strings)
     joined = table.join(wide, KEY, "left")
     n = F.col("CC_COUNT")
@@ -196,13 +186,8 @@ def bureau_balance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     loan = "SK_ID_BUREAU"
     root = _root(spark, "bureau_balance", data_dir)
     src = file_stream(spark, data_dir, "bureau_balance")
-    numeric = src.where(col(loan).isNotNull()).groupBy(loan).agg(
-        *stat_columns(src, {"MONTHS_BALANCE": ["min", "max", "size"]}),
-    )
-    run_to_changelog(numeric, f"{root}/features", f"{root}/checkpoint")
-    run_to_changelog(level_counts(src, loan, ["STATUS"]), f"{root}/levels", f"{root}/checkpoint_levels")
-    table = changelog.latest(spark, f"{root}/features", [loan])
-    counts = changelog.latest(spark, f"{root}/levels", [loan, "column_name", "value"])
+    stats = stat_columns(src, {"MONTHS_BALANCE": ["min", "max"]})
+    table, counts = current_stats(src, loan, ["STATUS"], stats, "MONTHS_BALANCE_SIZE", root)
     return _shares(table, counts, loan, "MONTHS_BALANCE_SIZE", "", ["STATUS"])
 
 
