@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 
 from creditlens.functions.columns import col, string_columns
 from creditlens.operators.encode import NAN_LEVEL
+from creditlens.operators.running import ranked
 
 OTHER = "other"
 MAX_SHOWN = 30
@@ -37,12 +38,10 @@ def _count_order() -> list[Column]:
 def value_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count of each non-null value per string column, ranked by count then value.
 
-    The rank window is partitioned by column over its distinct values; these
-    are category levels, so each partition holds one column's level list.
+    A column may hold any number of values: ranks are worked out in ranges.
     """
     counts = long_strings(df, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
-    w = Window.partitionBy("column_name").orderBy(*_count_order())
-    return counts.select("column_name", "value", "count", F.row_number().over(w).alias("rank"))
+    return ranked(counts, ["column_name"], *_count_order()).withColumn("rank", F.col("rank").cast("int"))
 
 
 def top_categories(df: DataFrame, columns: Sequence[str] | None = None, max_shown: int = MAX_SHOWN) -> DataFrame:
@@ -53,9 +52,9 @@ def top_categories(df: DataFrame, columns: Sequence[str] | None = None, max_show
     the window.
     """
     counts = long_strings(df, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
-    totals = Window.partitionBy("column_name")
     w = Window.partitionBy("column_name").orderBy(*_count_order())
-    with_total = counts.withColumn("__nonnull", F.sum("count").over(totals))
+    totals = counts.groupBy("column_name").agg(F.sum("count").alias("__nonnull"))  # a row for each column
+    with_total = counts.join(F.broadcast(totals), "column_name")
     return (
         with_total.where(F.col("count") * 1000 >= F.col("__nonnull") * MIN_SHARE_PER_MILLE)
         .withColumn("rank", F.row_number().over(w))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlens.session import shared_dir
@@ -18,6 +18,36 @@ from creditlens.session import shared_dir
 RANGE_ROWS = 1_000_000
 
 
+def _cuts_up_to(value: Column, cuts: Column, most: int) -> Column:
+    """How many of the ascending ``cuts``, ``most`` of them, are not above ``value``, by binary search."""
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(most.bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(cuts, at + step - 1) <= value, at + step).otherwise(at))
+
+
+def in_ranges(df: DataFrame, *order: Column | str) -> DataFrame:
+    """``df`` with ``range``: rows of a smaller range come first by ``order``, which may hold any types.
+
+    Spark chooses the ranges, as many as it takes for tasks of equal size. They are
+    checkpointed, so that a task that is run again finds its rows in the same range.
+    """
+    shared_dir(df.sparkSession)
+    return df.repartitionByRange(*order).withColumn("range", F.spark_partition_id()).checkpoint()
+
+
+def ranked(df: DataFrame, keys: Sequence[str], *order: Column) -> DataFrame:
+    """``df`` with ``rank``: each row's place from 1 among the rows of its ``keys`` by ``order``.
+
+    No two rows of ``keys``, which are not null, are equal in ``order``. A key with very
+    many rows is ranked by many tasks.
+    """
+    placed = in_ranges(df, *keys, *order)
+    earlier = Window.partitionBy(*keys).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy(*keys, "range").agg(F.count("*").alias("__rows"))
+    starts = sizes.select(*keys, "range", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__before"))
+    within = F.row_number().over(Window.partitionBy(*keys, "range").orderBy(*order))
+    return placed.withColumn("__place", within).join(starts, [*keys, "range"]).select(*df.columns, (F.col("__before") + F.col("__place")).alias("rank"))
+
+
 def running_totals(df: DataFrame, order: str, sums: Sequence[str], keys: Sequence[str] = (), range_rows: int = RANGE_ROWS) -> DataFrame:
     """``df`` with ``<c>_so_far`` for each column c of ``sums``: its total over the rows up to this one.
 
@@ -37,7 +67,7 @@ def running_totals(df: DataFrame, order: str, sums: Sequence[str], keys: Sequenc
     shares = F.array(*[F.lit(i / ranges) for i in range(ranges)])
     cuts = df.groupBy(*keys).agg(F.percentile_approx(order, shares, 100 * ranges).alias("__cuts"))
     cuts = df.sparkSession.createDataFrame(cuts.collect(), cuts.schema)
-    place = F.size(F.filter("__cuts", lambda c: c <= F.col(order)))
+    place = _cuts_up_to(F.col(order), F.col("__cuts"), ranges)
     ranged = df.join(F.broadcast(cuts), keys).withColumn("__range", place).drop("__cuts")
     earlier = Window.partitionBy(*keys).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
     totals = ranged.groupBy(*keys, "__range").agg(*[F.sum(c).alias(f"__{c}") for c in sums])
