@@ -8,6 +8,8 @@ positives at or above it, from running totals over score ranges.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -223,3 +225,22 @@ def evaluation_report(
         F.lit(auc).cast("double").alias("auc"),
         F.lit(ap).cast("double").alias("average_precision"),
     )
+
+
+def group_outcomes(scored: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """How often each group of clients is turned down or misjudged, one row per value of each attribute.
+
+    ``scored`` holds ``label`` and ``prediction`` (0 or 1) and the text columns
+    ``attributes``. A rate without clients to divide by is null.
+    """
+    groups = F.explode(F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).alias("value")) for a in attributes])).alias("group")
+    outcomes = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
+    counts = [F.count_if((F.col("label") == y) & (F.col("prediction") == p)).alias(name) for name, (y, p) in outcomes.items()]
+    found = scored.select("label", "prediction", groups).groupBy("group.attribute", "group.value").agg(*counts)
+    tn, fp, fn, tp = map(F.col, outcomes)
+    return found.withColumns({
+        "turned_down": F.try_divide(fp + tp, tn + fp + fn + tp),
+        "false_alarms": F.try_divide(fp, fp + tn),
+        "missed": F.try_divide(fn, fn + tp),
+        "cost_per_row": F.try_divide(FN_WEIGHT * fn + FP_WEIGHT * fp, tn + fp + fn + tp),
+    })

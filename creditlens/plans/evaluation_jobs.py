@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.operators import metrics
+from creditlens.operators.calibration import calibrated
 from creditlens.operators.model import fit_classifier, score_rows
 from creditlens.operators.sampling import holdout_split
 from creditlens.plans.model_input import ID, LABEL, model_input, stand_in_scored
@@ -99,3 +100,10 @@ def classifier_results(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("string").alias("label"),
     )
     return confusion.unionByName(pr).unionByName(roc)
+
+
+def calibrated_default_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default probabilities that agree with the defaults observed, for every client with a score, also those awaiting a decision."""
+    app = read_table(spark, data_dir, "application").where(F.col("EXT_SOURCE_2").isNotNull() & ~F.isnan("EXT_SOURCE_2"))
+    scored = app.select(ID, LABEL, (1 - F.col("EXT_SOURCE_2")).alias("score"))
+    return calibrated(scored, "score", LABEL).select(ID, "score", "probability")

@@ -20,6 +20,7 @@ from creditlens.operators import encode, profile
 from creditlens.operators.categories import category_shares as shares_by_key
 from creditlens.operators.correlation import correlations
 from creditlens.operators.shift import column_shifts
+from creditlens.operators.timeline import month_panel, settlements
 from creditlens.plans import features as fx
 from creditlens.session import job_dir
 from creditlens.sources import store
@@ -211,3 +212,14 @@ def applicant_shift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = [c for c in matrix.columns if c not in ("SK_ID_CURR", "TARGET")]
     shifts = column_shifts(matrix, col("TARGET").isNotNull(), columns)
     return shifts.withColumnsRenamed({"first_missing": "labelled_missing", "second_missing": "waiting_missing"})
+
+
+def installment_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each instalment was paid in full: one settled by several payments looks underpaid in every single row."""
+    return settlements(read_table(spark, data_dir, "installments_payments"))
+
+
+def client_month_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's card, point-of-sale and external loan records lined up month by month, to show how debts develop."""
+    names = ["application", "pos_cash_balance", "credit_card_balance", "bureau", "bureau_balance"]
+    return month_panel(*[read_table(spark, data_dir, name) for name in names])

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from creditlens.operators.profile import column_totals
+from creditlens.operators.spellings import respelled, spellings
 from creditlens.session import job_dir, run_id
+from creditlens.sources import store
 from creditlens.sources.ingest import load_delivery, read_delivery_table
-from creditlens.sources.tables import CREDIT_TABLES, table_path
+from creditlens.sources.tables import CREDIT_TABLES, read_tables, table_path
 
 
 def load_credit_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +31,18 @@ def load_delimited_tables(spark: SparkSession, delivery_dir: str) -> DataFrame:
     root = job_dir(spark, "delimited_tables", run_id())
     load_delivery(spark, {name: f"{delivery_dir.rstrip('/')}/{name}.csv" for name in CREDIT_TABLES}, root, fmt="csv")
     return column_totals({name: read_delivery_table(spark, root, name) for name in CREDIT_TABLES})
+
+
+def merge_category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the seven tables with one spelling for values that differ only in case or outer spaces.
+
+    Otherwise encoding would split such a category into several features. Returns the
+    spelling of every value. The tables lie beside that list, as ``{table}.parquet``.
+    """
+    tables = read_tables(spark, data_dir)
+    version = store.new_version(job_dir(spark, "respelled_tables"))
+    spellings(tables).write.parquet(f"{version}/spellings")
+    found = spark.read.parquet(f"{version}/spellings")
+    for name, df in tables.items():
+        respelled(df, name, found).write.parquet(table_path(version, name))
+    return found

@@ -212,6 +212,19 @@ def score_new_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{version}/scores")
 
 
+def group_decision_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the tuned model turns down or misjudges some groups of clients more often than others.
+
+    Judged are the clients held out from tuning, by gender, family status and decade of age.
+    """
+    model, _, medians = _tuned_model(spark, data_dir)
+    _, test, _ = _split_vectors(spark, data_dir)
+    scored = ml.score_rows(model, ml.filled_vectors(test, medians), keep=[ID, LABEL]).withColumnRenamed(LABEL, "label")
+    decade = F.floor(-F.col("DAYS_BIRTH") / 365.25 / 10) * 10
+    clients = read_table(spark, data_dir, "application").select(ID, "CODE_GENDER", "NAME_FAMILY_STATUS", decade.cast("string").alias("age"))
+    return metrics.group_outcomes(scored.join(clients, ID), ["CODE_GENDER", "NAME_FAMILY_STATUS", "age"])
+
+
 # ----------------------------------------------------------------- explanations
 
 
