@@ -3,9 +3,10 @@
 Two variable-order Markov models, of accepted and of rejected URLs, predict each
 character from up to three before it. Longer contexts are smoothed with the
 shorter ones. A URL is blocked if, a character, the model of rejected URLs
-explains it better than that of accepted ones by more than a threshold, which
-lies midway between the means of the two labelled sets. All of it is DataFrame
-operations on the distinct character runs of the corpus.
+explains it better than that of accepted ones by more than a threshold. The
+threshold lies midway between the means of accepted and rejected URLs that trial
+models have not seen. All of it is DataFrame operations on the distinct
+character runs of the corpus.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ REJECTED_WORDS = ["ads", "adult", "bets", "casino", "pills", "poker", "porn", "s
 CONTEXT = 3
 SMOOTHING = 2.0  # weight of the shorter context, in observations
 ALPHABET = 128
+HELD_OUT = 4  # one address in so many is kept from the trial models and sets the threshold
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -77,30 +79,55 @@ def log_ratios(counts: DataFrame) -> DataFrame:
     return wide.select("run", (F.log(chance["rejected"]) - F.log(chance["accepted"])).alias("ratio"))
 
 
-def judged_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
+def _scored(urls: DataFrame, ratios: DataFrame) -> DataFrame:
+    """``address, rejected, score``: the mean ratio of an address's characters."""
+    return _runs(urls, "address", "rejected").join(ratios, "run").groupBy("address", "rejected").agg(F.avg("ratio").alias("score"))
+
+
+def _middle(scores: DataFrame) -> float | None:
+    """Midway between the mean scores of accepted and rejected URLs, or None without both."""
+    means = dict(scores.where("rejected IS NOT NULL").groupBy("rejected").agg(F.avg("score")).collect())
+    return (means[True] + means[False]) / 2 if len(means) == 2 else None
+
+
+def judged_urls(pages: DataFrame, rules: dict[str, str] = RULES, examples: DataFrame | None = None) -> DataFrame:
     """``page_id, host, path, rule, verdict, score`` for each row of ``pages`` (page_id, url).
 
+    The models learn from ``examples`` (url, rejected). Without them, the pages' own URLs
+    are examples, rejected where the host has one of ``REJECTED_WORDS``.
+
     ``verdict`` is that of the rule, if one fits, else `block` or `allow` by
     ``score``: the log-likelihood difference a character, less the threshold.
-    An address without characters scores 0 and is allowed, as is everything if
-    the corpus has no example of rejected URLs. Repeated rows and null ids are
-    judged like others; other columns are ignored.
+    An address without characters scores 0 and is allowed, as is everything unless
+    there are examples of both kinds. Where the held-out ones lack one kind, all
+    examples set the threshold. Repeated rows and null ids are judged like others;
+    other columns are ignored.
     """
-    host, path = host_and_path(F.col("url"))
-    pages = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("address", F.concat("host", "path"))
+    def placed(df: DataFrame, *keep: str | Column) -> DataFrame:
+        host, path = host_and_path(F.col("url"))
+        return df.select(*keep, host.alias("host"), path.alias("path")).withColumn("address", F.concat("host", "path"))
+
+    pages = placed(pages, "page_id")
     marked = F.col("host").rlike(rf"(^|[.-])({'|'.join(REJECTED_WORDS)})([.-]|$)")
-    urls = pages.select("address", marked.alias("rejected")).distinct()
-    counts = _runs(urls, "rejected").groupBy("run").agg(
-        F.count_if(~F.col("rejected")).alias("accepted"), F.count_if(F.col("rejected")).alias("rejected")
-    )
-    ratios = stored(log_ratios(counts), "url-model")
-    scores = _runs(urls, "address", "rejected").join(ratios, "run").groupBy("address").agg(
-        F.avg("ratio").alias("score"), F.first("rejected").alias("rejected")
+    label = marked if examples is None else F.lit(None).cast("boolean")
+    urls = pages.select("address", label.alias("rejected")).distinct()
+    if examples is not None:
+        urls = urls.union(placed(examples, "rejected").select("address", "rejected").distinct())
+    urls = urls.withColumn("held", F.pmod(F.xxhash64("address"), F.lit(HELD_OUT)) == 0)
+    kinds = {"accepted": ~F.col("rejected"), "rejected": F.col("rejected")}
+    counts = _runs(urls, "rejected", "held").groupBy("run").agg(
+        *[F.count_if(c).alias(f"all_{name}") for name, c in kinds.items()],
+        *[F.count_if(c & ~F.col("held")).alias(f"trial_{name}") for name, c in kinds.items()],
     )
-    scores = stored(scores, "url-scores")
-    means = dict(scores.groupBy("rejected").agg(F.avg("score")).collect())
-    threshold = (means[True] + means[False]) / 2 if len(means) == 2 else float("inf") if False in means else float("-inf")
-    scores = scores.select("address", (F.col("score") - threshold).alias("score"))
+    counts = stored(counts, "url-runs")
+    trial, whole = (log_ratios(counts.select("run", *[F.col(f"{part}_{name}").alias(name) for name in kinds])) for part in ("trial", "all"))
+    scores = stored(_scored(urls, whole), "url-scores")
+    threshold = _middle(_scored(urls.where("held"), trial))
+    if threshold is None:
+        threshold = _middle(scores)
+    if threshold is None:
+        threshold = float("inf")
+    scores = scores.groupBy("address").agg((F.first("score") - threshold).alias("score"))
     rule = fitting_rule(F.col("host"), F.col("path"), rules)
     judged = pages.join(scores, "address", "left").select("page_id", "host", "path", rule.alias("rule"), F.coalesce("score", F.lit(0.0)).alias("score"))
     verdict = F.when(F.col("score") > 0, "block").otherwise("allow")

@@ -139,6 +139,16 @@ def test_url_rules_and_models(spark):
     assert all(found[i].verdict == ("block" if "casino" in u else "allow") for i, u in rows[7:])
 
 
+def test_url_models_learn_from_given_examples(spark):
+    good, bad = ["garden", "kitchen", "library", "museum"], ["luckyspin", "spinwheel", "jackpot", "megaspin"]  # made-up sites
+    examples = [(f"https://{w}.example.com/{i}", w in bad) for w in good + bad for i in range(6)] + [("https://unknown.example.com/", None), (None, True)]
+    urls = ["https://luckywheel.example.com/77", "https://jackspin.example.com/3", "https://gardens.example.com/99", "https://casino-museum.example.com/4", None]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = judged_urls(pages, {}, spark.createDataFrame(examples, "url string, rejected boolean"))
+    assert [r.verdict for r in found.orderBy("page_id").collect()] == ["block", "block", "allow", "allow", "allow"]
+    assert judged_urls(pages.where("false")).count() == 0
+
+
 def test_benchmark_items_are_found_when_edited(spark):
     rng = random.Random(6)
     words = [f"t{i}" for i in range(400)]
