@@ -14,6 +14,7 @@ HALF_CENT = 0.005
 CLIENT, MONTH = "SK_ID_CURR", "MONTHS_BALANCE"
 # Months overdue as the external loans' history states them.
 LATE_STATUS = ["1", "2", "3", "4", "5"]
+TASK_ROWS = 500_000
 
 
 def settlements(payments: DataFrame) -> DataFrame:
@@ -51,18 +52,23 @@ def month_panel(clients: DataFrame, pos: DataFrame, cards: DataFrame, loans: Dat
     Records of ``pos`` and ``cards`` name their client; those of ``loan_months`` through
     their loan in ``loans``. Records of others than ``clients`` are left out, and equal
     rows count once. Clients without records have no row.
+
+    Monthly records take a few bytes each in files but many times that when they are
+    grouped, so they are first dealt out by client to as many tasks as their number asks for.
     """
+    tasks = max(clients.sparkSession.sparkContext.defaultParallelism, sum(df.count() for df in (pos, cards, loan_months)) // TASK_ROWS + 1)
+
     def amount(name: str) -> Column:
         return F.coalesce(nan_to_null(F.col(name).cast("double")), F.lit(0.0))
 
-    owned = loan_months.join(loans.select(CLIENT, "SK_ID_BUREAU").distinct(), "SK_ID_BUREAU")
+    owned = loan_months.repartition(tasks, "SK_ID_BUREAU").join(loans.select(CLIENT, "SK_ID_BUREAU").distinct(), "SK_ID_BUREAU")
     records = [
         _records(pos, "pos", "SK_ID_PREV", dpd=F.col("SK_DPD")),
-        _records(cards.distinct(), "card", "SK_ID_PREV", dpd=F.col("SK_DPD"), balance=amount("AMT_BALANCE"), limit=amount("AMT_CREDIT_LIMIT_ACTUAL")),
+        _records(cards.repartition(tasks, CLIENT).distinct(), "card", "SK_ID_PREV", dpd=F.col("SK_DPD"), balance=amount("AMT_BALANCE"), limit=amount("AMT_CREDIT_LIMIT_ACTUAL")),
         _records(owned, "bureau", "SK_ID_BUREAU", late=F.coalesce(F.col("STATUS").isin(LATE_STATUS), F.lit(False))),
     ]
     # One row for each loan and month first: distinct loans are then a plain count.
-    by_loan = reduce(DataFrame.union, records).groupBy(CLIENT, MONTH, "kind", "loan").agg(
+    by_loan = reduce(DataFrame.union, records).repartition(tasks, CLIENT).groupBy(CLIENT, MONTH, "kind", "loan").agg(
         F.max("late").alias("late"), F.max("dpd").alias("dpd"), F.sum("balance").alias("balance"), F.sum("limit").alias("limit")
     )
     counts = {"pos_loans": F.col("kind") == "pos", "cards": F.col("kind") == "card", "bureau_loans": F.col("kind") == "bureau", "late_bureau_loans": F.col("late")}

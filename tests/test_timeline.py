@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from creditlens.operators import timeline
 from creditlens.operators.timeline import settlements
 from creditlens.plans import feature_jobs, reference_sql
 from creditlens.sources.tables import CREDIT_TABLES, DECLARED_SCHEMAS
@@ -46,3 +47,14 @@ def test_instalments_paid_in_parts(spark):
         3: (None, 2, 10.0, None, None),
         4: (6.0, 1, 6.0, -104, 0),
     }
+
+
+def test_panel_has_more_tasks_for_more_rows(spark, monkeypatch, capsys):
+    monkeypatch.setattr(timeline, "TASK_ROWS", 2, raising=False)
+    months = [{"SK_ID_PREV": i % 3, "SK_ID_CURR": i % 3, "MONTHS_BALANCE": -(i // 3), "SK_DPD": i} for i in range(600)]
+    given = {"pos_cash_balance": months, "application": [{"SK_ID_CURR": 0}, {"SK_ID_CURR": 2}]}
+    names = ["application", "pos_cash_balance", "credit_card_balance", "bureau", "bureau_balance"]
+    panel = timeline.month_panel(*[spark.createDataFrame(given.get(name, []), DECLARED_SCHEMAS[name]) for name in names])
+    panel.explain()
+    assert ", 301), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert {(r.SK_ID_CURR, r.MONTHS_BALANCE, r.pos_loans, r.dpd_max) for r in panel.collect()} == {(i % 3, -(i // 3), 1, i) for i in range(600) if i % 3 != 1}
