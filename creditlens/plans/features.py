@@ -98,6 +98,15 @@ def _client_rows(df: DataFrame) -> DataFrame:
     return df.where(col(KEY).isNotNull())
 
 
+def _rows_by_client(df: DataFrame) -> DataFrame:
+    """Rows that name a client, those of each together.
+
+    For histories with few rows a client and a hundred statistics of them: a row is much
+    smaller than the state of these, so it is moved before the aggregate, not after.
+    """
+    return _client_rows(df).repartition(col(KEY))
+
+
 # ---------------------------------------------------------------- bureau
 
 
@@ -150,7 +159,7 @@ def bureau_features(
     loans = bureau.join(history, "SK_ID_BUREAU", "left")
     active = col("CREDIT_ACTIVE") == F.lit("Active")
     closed = col("CREDIT_ACTIVE") == F.lit("Closed")
-    return _client_rows(loans).groupBy(KEY).agg(
+    return _rows_by_client(loans).groupBy(KEY).agg(
         *stat_columns(loans, BUREAU_NUMERIC_SPEC, "BURO_", as_double=True),
         *share_columns(vocab, "BURO_"),
         *stat_columns(loans, {c: ["mean"] for c in status_shares}, "BURO_", as_double=True),
@@ -175,7 +184,7 @@ def previous_application_features(prev: DataFrame, vocab: Vocabulary | None = No
     prev = previous_application_clean(prev)
     vocab = vocab or fit_vocabulary(prev)
     status = col("NAME_CONTRACT_STATUS")
-    return _client_rows(prev).groupBy(KEY).agg(
+    return _rows_by_client(prev).groupBy(KEY).agg(
         *stat_columns(prev, PREVIOUS_NUMERIC_SPEC, "PREV_", as_double=True),
         *share_columns(vocab, "PREV_"),
         *stat_columns(prev, PREVIOUS_NUMERIC_SPEC, "APPROVED_", as_double=True, where=status == "Approved"),
@@ -247,7 +256,7 @@ def credit_card_features(cc: DataFrame, vocab: Vocabulary | None = None) -> Data
     vocab = vocab or fit_vocabulary(cc)
     encoded = one_hot_encode(cc, vocab).drop("SK_ID_PREV")
     spec = {c: CARD_FUNCTIONS for c in numeric_columns(encoded, [KEY])}
-    return _client_rows(encoded).groupBy(KEY).agg(
+    return _rows_by_client(encoded).groupBy(KEY).agg(
         *stat_columns(encoded, spec, "CC_", as_double=True),
         F.count(F.lit(1)).alias("CC_COUNT"),
     )

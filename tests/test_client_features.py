@@ -105,3 +105,12 @@ def test_explanations_of_chosen_rows(spark):
     for r in found:
         assert eval(r.condition, {}, values[r.SK_ID_CURR])  # reads as Python, like "3.5 < a <= 9.0"
         assert r.prediction == pytest.approx(itself["score"][r.SK_ID_CURR])
+
+
+def test_card_months_move_before_they_are_aggregated(spark, capsys):
+    months = [{"SK_ID_PREV": 1, "SK_ID_CURR": 1 + m % 2, "MONTHS_BALANCE": -m, "AMT_BALANCE": float(m)} for m in range(6)]
+    found = features.credit_card_features(table(spark, "credit_card_balance", *months))
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1 and "REPARTITION_BY_COL" in plan
+    assert (only_row(found, 1)["CC_AMT_BALANCE_SUM"], only_row(found, 2)["CC_AMT_BALANCE_SUM"]) == (6, 9)
