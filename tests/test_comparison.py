@@ -39,6 +39,14 @@ def test_missing_features_come_from_training_rows(spark, rows):
         assert counts[0] == counts[1] and own.isdisjoint(r.id for r in train) and len(train) + len(own) == 200
 
 
+def test_large_sets_are_fitted_one_at_a_time(rows, monkeypatch):
+    table, _ = rows
+    monkeypatch.setattr(ml, "FIT_BYTES", 1, raising=False)
+    sets = ml.build_vector_sets(table.where("id >= 60"), table.where("id < 60"), "y", "id", folds=2, oversample=False)
+    assert sets.folds.fits_at_once == 1
+    assert len(ml.fit_classifier(sets.train, [ml.VECTOR], "y").stages) == 1  # features in one vector need no assembling
+
+
 def test_candidates_are_judged_on_the_same_rows(spark, rows):
     table, _ = rows
     candidates = [c for c in ml.default_candidates() if c.name != "linear_svc"]

@@ -46,6 +46,19 @@ def test_exact_neighbours_match_brute_force(spark):
         assert mine == [o[1] for o in order]
 
 
+def test_closest_rows_are_exact_where_rounding_hides_distances():
+    rng = np.random.default_rng(4)
+    x = rng.integers(0, 4, (90, 3)) * 1e-3 + [0, 1e9, 0]  # many copies, and distances far below the numbers' size
+    x[:40, 1] = -1e9
+    own = np.eye(90, dtype=bool)
+    query, reference, d2 = sampling._closest(x, x, own, 5)
+    want = ((x[:, None, :] - x[None, :, :]) ** 2).sum(-1)
+    want[own] = np.inf
+    order = np.argsort(want, axis=1, kind="stable")[:, :5]
+    assert query.tolist() == np.repeat(np.arange(90), 5).tolist() and reference.tolist() == order.ravel().tolist()
+    assert np.array_equal(d2, np.take_along_axis(want, order, axis=1).ravel())
+
+
 def test_smote_balances_and_interpolates(spark):
     df = _points(spark)
     out = sampling.smote(df, "id", "label", ["a", "b", "c"], k=5, seed=42, block_rows=32).toPandas()
