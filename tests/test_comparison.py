@@ -39,6 +39,18 @@ def test_missing_features_come_from_training_rows(spark, rows):
         assert counts[0] == counts[1] and own.isdisjoint(r.id for r in train) and len(train) + len(own) == 200
 
 
+def test_medians_are_exact_however_few_rows_hint_at_them(spark, rows, monkeypatch):
+    table, x = rows
+    monkeypatch.setattr(ml, "MEDIAN_ROWS", 60, raising=False)
+    monkeypatch.setattr(ml.np, "quantile", lambda values, shares: np.array([50.0, 60.0]))  # bounds without any value
+    sets = ml.build_vector_sets(table, table.limit(1), "y", "id", folds=2, oversample=False)
+    finite = [np.sort(v[np.isfinite(v)]) for v in x.T]
+    assert sets.medians == [*[v[(len(v) - 1) // 2] for v in finite], 0.0]
+    assert all(rows.storageLevel.useDisk for rows in [sets.train, *sets.folds.train.values()])  # fits read them again and again
+    sets.unpersist()
+    assert not sets.train.storageLevel.useDisk
+
+
 def test_large_sets_are_fitted_one_at_a_time(rows, monkeypatch):
     table, _ = rows
     monkeypatch.setattr(ml, "FIT_BYTES", 1, raising=False)
