@@ -59,6 +59,17 @@ def test_closest_rows_are_exact_where_rounding_hides_distances():
     assert np.array_equal(d2, np.take_along_axis(want, order, axis=1).ravel())
 
 
+def test_few_huge_rows_do_not_make_all_pairs_worked_out(monkeypatch):
+    x = np.random.default_rng(6).standard_normal((200, 5))
+    x[:3] *= 1e12
+    pairs, nonzero = [], np.nonzero
+    monkeypatch.setattr(sampling.np, "nonzero", lambda a: pairs.append(np.count_nonzero(a)) or nonzero(a))
+    query, reference, _ = sampling._closest(x, x, np.eye(200, dtype=bool), 5)
+    want = ((x[:, None, :] - x[None, :, :]) ** 2).sum(-1) + np.diag(np.full(200, np.inf))
+    assert reference.reshape(200, 5)[3:].tolist() == np.argsort(want, axis=1)[3:, :5].tolist() and query.tolist() == np.repeat(np.arange(200), 5).tolist()
+    assert pairs[0] < 2000  # of 39,800
+
+
 def test_smote_balances_and_interpolates(spark):
     df = _points(spark)
     out = sampling.smote(df, "id", "label", ["a", "b", "c"], k=5, seed=42, block_rows=32).toPandas()
