@@ -19,6 +19,8 @@ application table reuse that partitioning.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -279,14 +281,17 @@ def fit_vocabularies(tables: dict[str, DataFrame]) -> dict[str, Vocabulary]:
 
 
 def feature_blocks(tables: dict[str, DataFrame], vocabularies: dict[str, Vocabulary] | None = None) -> list[DataFrame]:
+    """The five blocks. Each looks for the levels of its text columns first, so all are prepared side by side."""
     v = vocabularies or {}
-    return [
-        bureau_features(tables["bureau"], tables["bureau_balance"], v.get("bureau"), v.get("bureau_balance")),
-        previous_application_features(tables["previous_application"], v.get("previous_application")),
-        pos_cash_features(tables["pos_cash_balance"], v.get("pos_cash_balance")),
-        installment_features(tables["installments_payments"], v.get("installments_payments")),
-        credit_card_features(tables["credit_card_balance"], v.get("credit_card_balance")),
-    ]
+    with ThreadPoolExecutor() as pool:
+        blocks = [
+            pool.submit(bureau_features, tables["bureau"], tables["bureau_balance"], v.get("bureau"), v.get("bureau_balance")),
+            pool.submit(previous_application_features, tables["previous_application"], v.get("previous_application")),
+            pool.submit(pos_cash_features, tables["pos_cash_balance"], v.get("pos_cash_balance")),
+            pool.submit(installment_features, tables["installments_payments"], v.get("installments_payments")),
+            pool.submit(credit_card_features, tables["credit_card_balance"], v.get("credit_card_balance")),
+        ]
+    return [block.result() for block in blocks]
 
 
 def client_feature_matrix(tables: dict[str, DataFrame], vocabularies: dict[str, Vocabulary] | None = None) -> DataFrame:

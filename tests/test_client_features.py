@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,3 +116,12 @@ def test_card_months_move_before_they_are_aggregated(spark, capsys):
     plan = capsys.readouterr().out
     assert plan.count("Exchange hashpartitioning") == 1 and "REPARTITION_BY_COL" in plan
     assert (only_row(found, 1)["CC_AMT_BALANCE_SUM"], only_row(found, 2)["CC_AMT_BALANCE_SUM"]) == (6, 9)
+
+
+def test_blocks_are_prepared_side_by_side(monkeypatch):
+    names = ["bureau_features", "previous_application_features", "pos_cash_features", "installment_features", "credit_card_features"]
+    together = Barrier(len(names), timeout=20)  # passed only by all at once
+    for name in names:
+        monkeypatch.setattr(features, name, lambda *tables, name=name: together.wait() >= 0 and name)
+    tables = dict.fromkeys(["bureau", "bureau_balance", "previous_application", "pos_cash_balance", "installments_payments", "credit_card_balance"])
+    assert features.feature_blocks(tables) == names
