applicant_shift_report: round values after the unpivot and store them once

Symptom: comparing the distributions of all client features costs about as much CPU as building the feature table.
Evidence: the plan repeated the rounding formula for each of the 460 columns, counted missing cells one by one, and wrote the counted values to the checkpoint folder twice.
Fix: columns are unpivoted first and rounded by one expression, missing cells are dropped before the aggregate, and running_totals reads values that are stored already instead of storing them again.
Effect: at 1 GB of input CPU 1462 -> 1274 s, shuffle 3.28 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.47 GB, longest task 35 -> 38 s, peak JVM execution memory of a task 794 -> 794 MB; at 6 GB of input CPU 9492 -> 6903 s, shuffle 18.72 -> 18.66 GB, spill 3.98 -> 3.38 GB, read 8.82 -> 8.81 GB, longest task 160 -> 76 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 1612 -> 1355 s, shuffle 3.13 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.43 GB, longest task 41 -> 45 s, peak JVM execution memory of a task 830 -> 830 MB.

@@ -48,17 +48,19 @@ def ranked(df: DataFrame, keys: Sequence[str], *order: Column) -> DataFrame:
     return placed.withColumn("__place", within).join(starts, [*keys, "range"]).select(*df.columns, (F.col("__before") + F.col("__place")).alias("rank"))
 
 
-def running_totals(df: DataFrame, order: str, sums: Sequence[str], keys: Sequence[str] = (), range_rows: int = RANGE_ROWS) -> DataFrame:
+def running_totals(df: DataFrame, order: str, sums: Sequence[str], keys: Sequence[str] = (), range_rows: int = RANGE_ROWS, stored: bool = False) -> DataFrame:
     """``df`` with ``<c>_so_far`` for each column c of ``sums``: its total over the rows up to this one.
 
     Rows are taken by ascending ``order``, whose values are numbers, not null and
     unique within ``keys``. Keys are not null. The cuts between ranges, one number
     for each range, pass through the Spark driver, so that all steps use the same.
+    ``df`` is read several times, so it is checkpointed unless its rows are ``stored``.
     """
     df = df.withColumn("__all", F.lit(0))
     keys = ["__all", *keys]
-    shared_dir(df.sparkSession)
-    df = df.checkpoint()  # read several times below
+    if not stored:
+        shared_dir(df.sparkSession)
+        df = df.checkpoint()
     largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
     ranges = largest // range_rows + 1
     if ranges == 1:

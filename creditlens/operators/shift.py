@@ -19,22 +19,26 @@ def rounded(value: Column, digits: int = DIGITS) -> Column:
     return F.when(F.abs(value) < SMALLEST, F.lit(0.0)).when(F.abs(value) == float("inf"), value).otherwise(F.rint(value * F.pow(F.lit(10.0), power)) / F.pow(F.lit(10.0), power))
 
 
-def _counted(df: DataFrame, columns: list[str], value, group: Column) -> DataFrame:
-    """``place, value`` with the number of rows of each group that have it; a missing value is null."""
-    cells = F.posexplode(F.array(*[value(col(c)) for c in columns])).alias("place", "value")
-    long = df.select(group.alias("first_group"), cells)
+def _counted(df: DataFrame, columns: list[str], group: Column, numbers: bool) -> DataFrame:
+    """``place, value`` with the number of rows of each group that have it; missing values are left out."""
+    cells = F.array(*[nan_to_null(col(c).cast("double")) if numbers else col(c) for c in columns])
+    long = df.select(group.alias("first_group"), F.posexplode(cells).alias("place", "value")).where("value is not null")
+    if numbers:
+        long = long.withColumn("value", rounded(F.col("value")))  # here it is one expression, above one for each column
     return long.groupBy("place", "value").agg(
         F.count_if("first_group").alias("first"), F.count_if(~F.col("first_group")).alias("second")
     )
 
 
-def _report(counted: DataFrame, distances: DataFrame, columns: list[str]) -> DataFrame:
+def _report(rows: DataFrame, sizes: DataFrame, distances: DataFrame, columns: list[str]) -> DataFrame:
+    """A row for each column; ``rows`` has the size of both groups, ``sizes`` how many of these have a value."""
     def missing(name):
-        return (F.sum(F.when(F.col("value").isNull(), F.col(name)).otherwise(0)) / F.nullif(F.sum(name), F.lit(0))).alias(f"{name}_missing")
+        return ((F.col(name) - F.coalesce(f"all_{name}", F.lit(0))) / F.nullif(name, F.lit(0))).alias(f"{name}_missing")
 
-    names = F.array(*[F.lit(c) for c in columns])
-    shares = counted.groupBy("place").agg(missing("first"), missing("second"))
-    return shares.join(distances, "place", "left").select(F.element_at(names, F.col("place") + 1).alias("column_name"), "first_missing", "second_missing", "shift")
+    names = F.posexplode(F.array(*[F.lit(c) for c in columns])).alias("place", "column_name")
+    found = rows.select("first", "second", names).join(F.broadcast(sizes), "place", "left")
+    found = found.join(distances.hint("shuffle_hash"), "place", "left")  # a sort would take memory beside that of the values
+    return found.select("column_name", missing("first"), missing("second"), "shift")
 
 
 def column_shifts(df: DataFrame, group: Column, columns: list[str], range_rows: int = RANGE_ROWS) -> DataFrame:
@@ -52,20 +56,23 @@ def column_shifts(df: DataFrame, group: Column, columns: list[str], range_rows:
     numbers, texts = [c for c in columns if is_numeric(fields[c])], [c for c in columns if is_string(fields[c])]
     shared_dir(df.sparkSession)
     out = []
-    total = ["first", "second"]
+    rows = df.agg(F.count_if(group).alias("first"), F.count_if(~group).alias("second"), F.count("*").alias("rows")).where("rows > 0")
+
+    def sized(counted: DataFrame) -> DataFrame:
+        return counted.groupBy("place").agg(*[F.sum(c).alias(f"all_{c}") for c in ("first", "second")])
 
-    def known(counted: DataFrame) -> DataFrame:
-        values = counted.where("value is not null")
-        sizes = values.groupBy("place").agg(*[F.sum(c).alias(f"all_{c}") for c in total]).where("all_first > 0 and all_second > 0")
-        return values.join(F.broadcast(sizes), "place")  # a row for each column
+    def compared(values: DataFrame, sizes: DataFrame) -> DataFrame:
+        return values.join(F.broadcast(sizes.where("all_first > 0 and all_second > 0")), "place")
 
     if numbers:
-        counted = _counted(df, numbers, lambda c: rounded(nan_to_null(c.cast("double"))), group).checkpoint()
-        reached = running_totals(known(counted), "value", total, ["place"], range_rows)
+        counted = _counted(df, numbers, group, numbers=True).checkpoint()
+        sizes = sized(counted)
+        reached = compared(running_totals(counted, "value", ["first", "second"], ["place"], range_rows, stored=True), sizes)
         gap = F.abs(F.col("first_so_far") / F.col("all_first") - F.col("second_so_far") / F.col("all_second"))
-        out.append(_report(counted, reached.groupBy("place").agg(F.max(gap).alias("shift")), numbers))
+        out.append(_report(rows, sizes, reached.groupBy("place").agg(F.max(gap).alias("shift")), numbers))
     if texts:
-        counted = _counted(df, texts, lambda c: c, group)
+        counted = _counted(df, texts, group, numbers=False)
+        sizes = sized(counted)
         gap = F.abs(F.col("first") / F.col("all_first") - F.col("second") / F.col("all_second"))
-        out.append(_report(counted, known(counted).groupBy("place").agg((F.sum(gap) / 2).alias("shift")), texts))
+        out.append(_report(rows, sizes, compared(counted, sizes).groupBy("place").agg((F.sum(gap) / 2).alias("shift")), texts))
     return out[0] if len(out) == 1 else out[0].union(out[1])

@@ -141,6 +141,20 @@ def test_shifts_equal_comparing_every_value(spark):
     assert math.isclose(found["text"].shift, np.abs(np.subtract(*shares)).sum() / 2, abs_tol=1e-12)
 
 
+def test_shifts_store_each_value_once(spark, monkeypatch):
+    stored, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *a: stored.append(df.columns) or checkpoint(df, *a))
+    rows = [(True, 1.0, None, "a"), (True, math.nan, None, None), (True, 1.0, None, "a"), (False, -0.0, math.nan, "b"), (None, 5.0, 1.0, "c"), (False, 0.0, None, None)]
+    table = spark.createDataFrame(rows, "g boolean, x double, none double, text string")
+    found = {r.column_name: tuple(r)[1:] for r in column_shifts(table, F.col("g"), ["x", "none", "text"]).collect()}
+    assert found == {"x": (1 / 3, 0.0, 1.0), "none": (1.0, 1.0, None), "text": (1 / 3, 0.5, 1.0)}
+    assert len(stored) == 1
+    one_group = {r.column_name: tuple(r)[1:] for r in column_shifts(table.where("g"), F.col("g"), ["x", "text"]).collect()}
+    assert one_group == {"x": (1 / 3, None, None), "text": (1 / 3, None, None)}
+    assert column_shifts(table.where("false"), F.col("g"), ["x", "text"]).collect() == []
+
+
 def test_rounding_to_significant_digits(spark):
     values = [123456789.4, 1234567894.0, -0.00123456789123, 1e-7, 0.0, math.inf, -math.inf, 9.9999999999, None]
     found = [r[0] for r in spark.createDataFrame([(v,) for v in values], "v double").select(rounded(F.col("v"))).collect()]
