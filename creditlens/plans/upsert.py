@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditlens.functions.columns import col
 from creditlens.plans import features as fx
+from creditlens.session import job_dir
 from creditlens.sources import store
 
 KEY = "SK_ID_CURR"
@@ -84,7 +85,9 @@ def refresh_client_features(
     if set(full.columns) != set(existing.columns):
         merged = full
     else:
-        clients = affected_clients(delivered, history["bureau"])
+        # Stored first: only then does Spark know how few ids there are, and broadcasts them instead of moving every history.
+        found = store.publish(affected_clients(delivered, history["bureau"]), job_dir(spark, "affected_clients"))
+        clients = spark.read.parquet(found)
         recomputed = fx.client_feature_matrix(restrict(history, clients), vocabularies)
         kept = existing.join(clients, KEY, "left_anti")
         merged = kept.unionByName(recomputed.select(*[col(c) for c in existing.columns]))
